@@ -32,7 +32,7 @@ def lap_extremes(telemetry: DataFrame) -> DataFrame:
     t = _time()
     return (
         with_lap_key(telemetry)
-        .groupBy("session_id", "lap")
+        .groupBy("session_id", "lap_no")
         .agg(
             F.max(t).alias("max_time"),
             F.min(t).alias("min_time"),
@@ -50,14 +50,14 @@ def lap_stats(telemetry: DataFrame) -> DataFrame:
     t = _time()
     per_sample = (
         with_lap_key(telemetry)
-        .groupBy("session_id", "lap", "seq")
+        .groupBy("session_id", "lap_no", "seq")
         .agg(
             F.max(t).alias("t"),
             F.max(t.isNull()).alias("t_null"),
             F.max(F.col("Lap").isNull()).alias("lap_null"),
         )
     )
-    return per_sample.groupBy("session_id", "lap").agg(
+    return per_sample.groupBy("session_id", "lap_no").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.max("t").alias("max_time"),
         F.min("t").alias("min_time"),
@@ -74,8 +74,8 @@ def lap_time() -> F.Column:
 def session_bounds(laps: DataFrame) -> DataFrame:
     """Per session: ``first_lap``, ``last_lap``, ``n_laps`` (distinct laps)."""
     return laps.groupBy("session_id").agg(
-        F.min("lap").alias("first_lap"),
-        F.max("lap").alias("last_lap"),
+        F.min("lap_no").alias("first_lap"),
+        F.max("lap_no").alias("last_lap"),
         F.count(F.lit(1)).cast("int").alias("n_laps"),
     )
 
@@ -86,8 +86,8 @@ def with_interior(laps: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     return laps.join(b, "session_id").withColumn(
         "interior",
         (F.col("n_laps") >= min_laps)
-        & (F.col("lap") > F.col("first_lap"))
-        & (F.col("lap") < F.col("last_lap")),
+        & (F.col("lap_no") > F.col("first_lap"))
+        & (F.col("lap_no") < F.col("last_lap")),
     )
 
 
@@ -97,11 +97,11 @@ def best_laps(laps: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
         F.col("interior") & F.col("lap_time").isNotNull()
     )
     best = cand.groupBy("session_id", "first_lap", "last_lap", "n_laps").agg(
-        F.min(F.struct("lap_time", "lap")).alias("b")
+        F.min(F.struct("lap_time", "lap_no")).alias("b")
     )
     return best.select(
         "session_id",
-        F.col("b.lap").alias("best_lap"),
+        F.col("b.lap_no").alias("best_lap"),
         F.col("b.lap_time").alias("lap_time"),
         "first_lap",
         "last_lap",
@@ -117,7 +117,7 @@ def best_laps_of(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
 def lap_times(telemetry: DataFrame) -> DataFrame:
     laps = lap_stats(telemetry)
     return laps.select(
-        "session_id", F.col("lap").alias("Lap"), "n_samples", lap_time().alias("lap_time")
+        "session_id", F.col("lap_no").alias("Lap"), "n_samples", lap_time().alias("lap_time")
     )
 
 
@@ -125,7 +125,7 @@ def lap_durations(telemetry: DataFrame) -> DataFrame:
     laps = lap_stats(telemetry)
     return laps.select(
         "session_id",
-        F.col("lap").alias("Lap"),
+        F.col("lap_no").alias("Lap"),
         "n_samples",
         F.when(~F.col("has_null_time"), F.col("max_time") - F.col("min_time")).alias("duration"),
     )
@@ -141,7 +141,7 @@ def interior_laps(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     return (
         with_interior(laps, min_laps)
         .where("interior")
-        .select("session_id", F.col("lap").alias("Lap"), lap_time().alias("lap_time"))
+        .select("session_id", F.col("lap_no").alias("Lap"), lap_time().alias("lap_time"))
     )
 
 
@@ -152,11 +152,11 @@ def session_lap_table(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFra
     """
     laps = with_interior(lap_stats(telemetry), min_laps).withColumn("lap_time", lap_time())
     ranked = F.col("interior") & F.col("lap_time").isNotNull()
-    w = Window.partitionBy("session_id", ranked).orderBy("lap_time", "lap")
+    w = Window.partitionBy("session_id", ranked).orderBy("lap_time", "lap_no")
     rank = F.when(ranked, F.row_number().over(w)).cast("int")
     return laps.select(
         "session_id",
-        F.col("lap").alias("Lap"),
+        F.col("lap_no").alias("Lap"),
         "n_samples",
         "lap_time",
         "interior",
@@ -179,8 +179,8 @@ def session_status(telemetry: DataFrame, samples: DataFrame, min_laps: int = MIN
     """
     laps = lap_stats(telemetry)
     bounds = laps.groupBy("session_id").agg(
-        F.min("lap").alias("first_lap"),
-        F.max("lap").alias("last_lap"),
+        F.min("lap_no").alias("first_lap"),
+        F.max("lap_no").alias("last_lap"),
         F.count(F.lit(1)).cast("int").alias("n_laps"),
         F.sum("null_lap").alias("null_lap_samples"),
     )
@@ -215,5 +215,5 @@ def session_status(telemetry: DataFrame, samples: DataFrame, min_laps: int = MIN
 
 def best_lap_samples(samples: DataFrame, best: DataFrame) -> DataFrame:
     """Every sample of each session's best lap, values unchanged."""
-    keys = best.select("session_id", F.col("best_lap").alias("lap"))
-    return with_lap_key(samples).join(keys, ["session_id", "lap"], "left_semi").drop("lap")
+    keys = best.select("session_id", F.col("best_lap").alias("lap_no"))
+    return with_lap_key(samples).join(keys, ["session_id", "lap_no"], "left_semi").drop("lap_no")

@@ -120,7 +120,7 @@ def telemetry_quality(telemetry: DataFrame) -> DataFrame:
         F.max((t.isNull() | F.isnan(t)).cast("int")).alias("null_time"),
         F.max(nan_cells).alias("nan_cells"),
         F.max((lat.isNull() | lon.isNull()).cast("int")).alias("no_coords"),
-        F.max(((lat == 0) & (lon == 0)).cast("int")).alias("zero_coords"),
+        F.max(F.coalesce((lat == 0) & (lon == 0), F.lit(False)).cast("int")).alias("zero_coords"),
         F.max(F.coalesce(~valid_latitude(lat) & ~F.isnan(lat), F.lit(False)).cast("int")).alias("bad_latitude"),
         F.max(F.col("Lap").isNull().cast("int")).alias("null_lap"),
     )

@@ -56,9 +56,9 @@ def clock_mode(samples: DataFrame) -> DataFrame:
         with_lap_key(samples.select("session_id", "seq", "Time", "Lap")),
         ["session_id"],
         "seq",
-        previous=["Time", "lap"],
+        previous=["Time", "lap_no"],
     )
-    change = F.col("prev_lap").isNotNull() & (F.col("lap") != F.col("prev_lap"))
+    change = F.col("prev_lap_no").isNotNull() & (F.col("lap_no") != F.col("prev_lap_no"))
     reset = change & _fall()
     agg = s.groupBy("session_id").agg(
         F.sum(change.cast("long")).alias("lap_changes"),

@@ -55,11 +55,11 @@ def processed(spark: SparkSession, tables: str, fill: bool = True) -> DataFrame:
     table is shuffled once.
     """
     raw = with_lap_key(nan_as_null(telemetry(spark, tables)))
-    return signals.processed_laps(raw, keys=("session_id",), lap="lap", order="seq", fill=fill, dedupe=True)
+    return signals.processed_laps(raw, keys=("session_id",), lap="lap_no", order="seq", fill=fill, dedupe=True)
 
 
 def _out(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("lap", "Lap")
+    return df.withColumnRenamed("lap_no", "Lap")
 
 
 # ---------------------------------------------------------------- samples and laps
@@ -142,30 +142,30 @@ def _fixes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_segment_distance(spark: SparkSession, tables: str) -> DataFrame:
-    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap"], "seq")
-    return s.select("session_id", "seq", F.col("lap").alias("Lap"), "step")
+    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq")
+    return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "step")
 
 
 def raw_lap_distance(spark: SparkSession, tables: str) -> DataFrame:
-    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap"], "seq", running_name="distance")
-    return s.select("session_id", "seq", F.col("lap").alias("Lap"), "distance")
+    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq", running_name="distance")
+    return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "distance")
 
 
 def elapsed_axis(spark: SparkSession, tables: str) -> DataFrame:
     s = with_lap_key(samples(spark, tables).select("session_id", "seq", "Lap", "Time"))
-    s = signals.with_elapsed(s, ["session_id", "lap"], "seq", name="elapsed")
-    return s.select("session_id", "seq", F.col("lap").alias("Lap"), "elapsed")
+    s = signals.with_elapsed(s, ["session_id", "lap_no"], "seq", name="elapsed")
+    return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "elapsed")
 
 
 def longitudinal_g(spark: SparkSession, tables: str) -> DataFrame:
     s = with_lap_key(samples(spark, tables).select("session_id", "seq", "Lap", "Time", "Speed_kmh"))
-    s = signals.with_derived_g(s, ["session_id", "lap"], "seq")
-    return s.select("session_id", "seq", F.col("lap").alias("Lap"), "derived_g")
+    s = signals.with_derived_g(s, ["session_id", "lap_no"], "seq")
+    return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "derived_g")
 
 
 def resample_laps(spark: SparkSession, tables: str) -> DataFrame:
     raw = with_lap_key(nan_as_null(telemetry(spark, tables)))
-    r = signals.resample(raw, ["session_id"], "lap", "seq", dedupe=True)
+    r = signals.resample(raw, ["session_id"], "lap_no", "seq", dedupe=True)
     return _out(r).select("session_id", "Lap", "bucket", "Time", *SIGNALS)
 
 
@@ -213,29 +213,29 @@ def lean_side(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def peak_lean(spark: SparkSession, tables: str) -> DataFrame:
-    p = events.peak_lean(processed(spark, tables), ["session_id", "lap"])
+    p = events.peak_lean(processed(spark, tables), ["session_id", "lap_no"])
     return _out(p).select("session_id", "Lap", "side", "pos", "Lean_Angle", "Distance", "Latitude", "Longitude")
 
 
 def deep_lean(spark: SparkSession, tables: str) -> DataFrame:
-    d = events.deep_lean(processed(spark, tables), ["session_id", "lap"])
+    d = events.deep_lean(processed(spark, tables), ["session_id", "lap_no"])
     return _out(d).select("session_id", "Lap", "pos", "side", "Lean_Angle", "Latitude", "Longitude")
 
 
 def distance_markers(spark: SparkSession, tables: str) -> DataFrame:
     p = processed(spark, tables).join(_gps_sessions(spark, tables), "session_id", "left_semi")
-    m = events.distance_markers(p, ["session_id", "lap"])
+    m = events.distance_markers(p, ["session_id", "lap_no"])
     return _out(m).select(
         "session_id", "Lap", "pos", "Distance", F.col("Distance").cast("long").alias("label"), "Latitude", "Longitude"
     )
 
 
 def channel_means(spark: SparkSession, tables: str) -> DataFrame:
-    return _out(events.channel_means(processed(spark, tables, fill=False), ["session_id", "lap"]))
+    return _out(events.channel_means(processed(spark, tables, fill=False), ["session_id", "lap_no"]))
 
 
 def max_deceleration(spark: SparkSession, tables: str) -> DataFrame:
-    return _out(events.max_deceleration(processed(spark, tables), ["session_id", "lap"]))
+    return _out(events.max_deceleration(processed(spark, tables), ["session_id", "lap_no"]))
 
 
 def track_center(spark: SparkSession, tables: str) -> DataFrame:
@@ -245,11 +245,11 @@ def track_center(spark: SparkSession, tables: str) -> DataFrame:
 
 def track_lines(spark: SparkSession, tables: str) -> DataFrame:
     p = processed(spark, tables).join(_gps_sessions(spark, tables), "session_id", "left_semi")
-    return _out(events.track_lines(p, ["session_id", "lap"]))
+    return _out(events.track_lines(p, ["session_id", "lap_no"]))
 
 
 def lap_feature_table(spark: SparkSession, tables: str) -> DataFrame:
-    return _out(events.lap_features(_afr_rows(spark, tables), ["session_id", "lap"]))
+    return _out(events.lap_features(_afr_rows(spark, tables), ["session_id", "lap_no"]))
 
 
 # ---------------------------------------------------------------- comparisons

@@ -34,6 +34,6 @@ def clean_samples(telemetry: DataFrame) -> DataFrame:
     return nan_as_null(telemetry.dropDuplicates(["session_id", "seq"]))
 
 
-def with_lap_key(df: DataFrame, lap: str = "Lap", name: str = "lap") -> DataFrame:
+def with_lap_key(df: DataFrame, lap: str = "Lap", name: str = "lap_no") -> DataFrame:
     """Add the lap key: the logged lap number, with a blank lap counted as lap 0."""
     return df.withColumn(name, F.coalesce(F.col(lap), F.lit(0)).cast("int"))
