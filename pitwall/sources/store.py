@@ -21,7 +21,11 @@ LOG_SCHEMA = "run string, committed_at timestamp"
 
 
 def append_run(df: DataFrame, root: str, run: str | None = None) -> str:
-    """Write ``df`` as a new run and log it; returns the run id."""
+    """Write ``df`` as a new run and log it; returns the run id.
+
+    Run ids are text that sorts in run order and is never all digits (a
+    folder name of digits would be read back as a number).
+    """
     run = run or run_id()
     root = root.rstrip("/")
     df.write.mode("overwrite").parquet(f"{root}/data/run={run}")
@@ -31,6 +35,11 @@ def append_run(df: DataFrame, root: str, run: str | None = None) -> str:
     return run
 
 
+def read_run(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """The rows of one run."""
+    return spark.read.parquet(f"{root.rstrip('/')}/data/run={run}")
+
+
 def committed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every logged run, with their ``run`` id."""
     root = root.rstrip("/")
@@ -57,3 +66,27 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     root = root.rstrip("/")
     newest = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").agg(F.max("run").alias("run"))
     return committed_rows(spark, root).join(newest, "run", "left_semi").drop("run")
+
+
+def _has_log(spark: SparkSession, root: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/log")
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def runs_up_to(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Rows of every logged run whose id is at most ``run`` (batch ids order as text)."""
+    return committed_rows(spark, root).where(F.col("run") <= run).drop("run")
+
+
+def snapshot_before(spark: SparkSession, root: str, run: str) -> DataFrame | None:
+    """Rows of the newest logged run before ``run``, or None if there is none.
+
+    A replayed batch reads the same snapshot as its first attempt, because
+    its own run is never before itself.
+    """
+    if not _has_log(spark, root):
+        return None
+    root = root.rstrip("/")
+    prior = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").where(F.col("run") < run)
+    newest = prior.agg(F.max("run").alias("run"))
+    return committed_rows(spark, root).join(newest, "run", "left_semi").drop("run")

@@ -1,0 +1 @@
+"""Streaming versions of the ingest, conversion, best-lap, event and summary jobs."""
