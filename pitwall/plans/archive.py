@@ -8,11 +8,11 @@ table for later jobs write it under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS
-from pitwall.operators import compare, events, laps, reports, segments, signals
+from pitwall.operators import coaching, compare, events, laps, reports, segments, signals
 from pitwall.session import materialize
 from pitwall.sources import logger
 from pitwall.sources.tables import clean_samples, nan_as_null, read_table, with_lap_key
@@ -109,6 +109,20 @@ def split_on_every_reset(spark: SparkSession, tables: str) -> DataFrame:
     return segments.split_on_every_reset(samples(spark, tables))
 
 
+def session_preview(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    """The first ``n`` samples of each session after the time-reset split (``Lap`` is the part).
+
+    Spark applies the row limit inside each task before the shuffle, so a long
+    session sends only ``n`` rows per task.  The split needs only the rows
+    before a sample, so it runs on the kept rows alone.
+    """
+    s = samples(spark, tables).drop("received_at")
+    w = Window.partitionBy("session_id").orderBy("seq")
+    top = s.withColumn("row", F.row_number().over(w)).where(F.col("row") <= n)
+    split = segments.segments(top.drop("Lap"), max_segments=2)
+    return split.select("session_id", "seq", "row", F.col("segment").alias("Lap"), "Time", *SIGNALS)
+
+
 def clock_mode(spark: SparkSession, tables: str) -> DataFrame:
     return segments.clock_mode(samples(spark, tables))
 
@@ -297,6 +311,14 @@ def coaching_prompts(spark: SparkSession, tables: str) -> DataFrame:
     return compare.coaching_prompts(comparison_summary_text(spark, tables))
 
 
+def coaching_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Written feedback per comparison: from the configured model client, else the offline rules."""
+    client = spark.conf.get(coaching.CLIENT_SETTING, None)
+    if client:
+        return coaching.model_reports(coaching_prompts(spark, tables), client)
+    return coaching.offline_reports(compare_pairs(spark, tables), requests(spark, tables))
+
+
 def comparison_traces(spark: SparkSession, tables: str) -> DataFrame:
     return compare.comparison_traces(processed_comparisons(spark, tables))
 

@@ -334,3 +334,35 @@ def test_geodesic_matches_vincenty_reference_values(spark):
 
 def test_string_schema_is_kept(spark):
     assert logger.convert(export_lines(spark, "Time", ["1"])).schema["Time"].dataType == StringType()
+
+
+def fake_model(prompts):
+    """A made-up model client for the test: echoes the prompt's last line."""
+    return [p.splitlines()[-1] for p in prompts]
+
+
+def failing_model(prompts):
+    raise RuntimeError("made-up outage for the test")
+
+
+def test_coaching_reports_from_a_model_client(spark):
+    from pitwall.operators import coaching
+
+    prompts = spark.createDataFrame([(1, "ask\nline one"), (2, "ask\nline two")], "request_id bigint, prompt string")
+    got = sorted(map(tuple, coaching.model_reports(prompts, "tests.test_golden:fake_model").collect()))
+    assert got == [(1, "line one", "model", "ok"), (2, "line two", "model", "ok")]
+    bad = coaching.model_reports(prompts, "tests.test_golden:failing_model").collect()
+    assert all(r["report"] is None and r["status"].startswith("error") for r in bad)
+
+
+def test_offline_coaching_report(spark):
+    from pitwall.operators import coaching
+
+    metrics = spark.createDataFrame(
+        [(1, "Speed_kmh", 1, 100.0, 101.5), (1, "max_decel", 2, 1.0, 1.25)],
+        "request_id bigint, metric string, ord int, value_a double, value_b double",
+    )
+    req = spark.createDataFrame([(1, 1, 2, "A", "B")], "request_id bigint, session_a bigint, session_b bigint, label_a string, label_b string")
+    text = coaching.offline_reports(metrics, req).collect()[0]["report"]
+    assert "- Speed_kmh: B is higher than A (100.00 vs 101.50, difference 1.50)" in text
+    assert "- max_decel: B is higher than A" in text and text.endswith("B carried more mean speed than A.")
