@@ -17,10 +17,13 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove surrounding white space (tabs and line breaks included)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column | str) -> Column:

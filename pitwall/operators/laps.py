@@ -164,18 +164,19 @@ def session_lap_table(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFra
     ).withColumn("is_best", F.coalesce(F.col("rank") == 1, F.lit(False)))
 
 
-def time_falls(samples: DataFrame, keys=("session_id",), order: str = "seq") -> DataFrame:
+def time_falls(samples: DataFrame, keys=("session_id",), order: str = "seq", drop_copies: bool = False) -> DataFrame:
     """Add ``fall``: Time is strictly below the previous row's Time, both present."""
-    s = ordered_scan(samples, list(keys), order, previous=["Time"])
+    s = ordered_scan(samples, list(keys), order, previous=["Time"], drop_copies=drop_copies)
     return s.withColumn(
         "fall", F.coalesce(F.col("Time") < F.col("prev_Time"), F.lit(False))
     ).drop("prev_Time")
 
 
-def session_status(telemetry: DataFrame, samples: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
+def session_status(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     """Status of every session so one bad session never fails a batch.
 
-    ``samples`` is the cleaned sample table (one row per sample).
+    Lap facts come from a two-level aggregate and the first clock reset from
+    an ordered scan that drops stored copies inside its own shuffle.
     """
     laps = lap_stats(telemetry)
     bounds = laps.groupBy("session_id").agg(
@@ -186,7 +187,7 @@ def session_status(telemetry: DataFrame, samples: DataFrame, min_laps: int = MIN
     )
     best = best_laps(laps, min_laps).select("session_id", "best_lap", "lap_time")
     resets = (
-        time_falls(samples.select("session_id", "seq", "Time"))
+        time_falls(telemetry.select("session_id", "seq", nan_to_null(F.col("Time")).alias("Time")), drop_copies=True)
         .where("fall")
         .groupBy("session_id")
         .agg(F.min("seq").alias("reset_seq"))

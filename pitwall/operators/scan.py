@@ -66,12 +66,16 @@ def ordered_scan(
     running: Sequence[Running] = (),
     descending: bool = False,
     block_bits: int = BLOCK_BITS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``previous`` and one column per ``running``.
 
     ``prev_<c>`` is ``c`` of the row just before in ``order`` (after, when
     ``descending``) within ``keys``; null for the first row.  A scan with
     ``descending=True`` walks each group from its last row to its first.
+    With ``drop_copies`` the input may hold identical copies of a row (equal
+    ``keys`` and ``order``); they are dropped inside the scan's own block
+    partitioning, so deduplication costs no extra shuffle.
 
     Within a block the local window knows every row's predecessor except for
     the block's first row, so running values are kept without that row; the
@@ -82,6 +86,8 @@ def ordered_scan(
     cols = list(df.columns)
     blk = "_scan_blk"
     d = df.withColumn(blk, F.shiftright(F.col(order), block_bits))
+    if drop_copies:
+        d = d.repartition(*keys, blk).dropDuplicates([*keys, blk, order])
     ord_col = F.col(order).desc() if descending else F.col(order).asc()
     local = Window.partitionBy(*keys, blk).orderBy(ord_col)
 

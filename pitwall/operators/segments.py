@@ -1,7 +1,9 @@
 """Jobs that follow a session in file order: clock resets, lap changes, GPS gaps, arrival order.
 
 All of them run on :func:`pitwall.operators.scan.ordered_scan`, so a session of
-any length is processed in blocks and never in a single task.
+any length is processed in blocks and never in a single task.  With
+``drop_copies`` they take the raw sample table and drop stored copies inside
+the scan's own shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +20,13 @@ def _fall() -> F.Column:
     return F.coalesce(F.col("Time") < F.col("prev_Time"), F.lit(False))
 
 
-def segments(samples: DataFrame, keys=("session_id",), order: str = "seq", max_segments: int | None = None) -> DataFrame:
+def segments(
+    samples: DataFrame,
+    keys=("session_id",),
+    order: str = "seq",
+    max_segments: int | None = None,
+    drop_copies: bool = False,
+) -> DataFrame:
     """Add ``segment``: 1 plus the falls of the Time clock up to and including each row.
 
     A fall is a row whose Time is strictly below the previous row's, both
@@ -31,6 +39,7 @@ def segments(samples: DataFrame, keys=("session_id",), order: str = "seq", max_s
         order,
         previous=["Time"],
         running=[Running("_falls", "sum", _fall().cast("long"))],
+        drop_copies=drop_copies,
     ).drop("prev_Time")
     seg = F.lit(1) + F.col("_falls")
     if max_segments is not None:
@@ -38,15 +47,15 @@ def segments(samples: DataFrame, keys=("session_id",), order: str = "seq", max_s
     return s.withColumn("segment", seg.cast("int")).drop("_falls")
 
 
-def split_on_time_reset(samples: DataFrame) -> DataFrame:
-    return segments(samples.select("session_id", "seq", "Time"), max_segments=2)
+def split_on_time_reset(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
+    return segments(samples.select("session_id", "seq", "Time"), max_segments=2, drop_copies=drop_copies)
 
 
-def split_on_every_reset(samples: DataFrame) -> DataFrame:
-    return segments(samples.select("session_id", "seq", "Time"))
+def split_on_every_reset(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
+    return segments(samples.select("session_id", "seq", "Time"), drop_copies=drop_copies)
 
 
-def clock_mode(samples: DataFrame) -> DataFrame:
+def clock_mode(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Per session: lap changes, clock resets at lap changes, and the clock kind.
 
     ``lap`` when every lap change resets the clock, ``session`` when none does,
@@ -57,6 +66,7 @@ def clock_mode(samples: DataFrame) -> DataFrame:
         ["session_id"],
         "seq",
         previous=["Time", "lap_no"],
+        drop_copies=drop_copies,
     )
     change = F.col("prev_lap_no").isNotNull() & (F.col("lap_no") != F.col("prev_lap_no"))
     reset = change & _fall()
@@ -73,7 +83,7 @@ def clock_mode(samples: DataFrame) -> DataFrame:
     return agg.select("session_id", "lap_changes", "resets", clock.alias("clock"))
 
 
-def gps_dropout_segments(samples: DataFrame) -> DataFrame:
+def gps_dropout_segments(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Maximal runs of consecutive samples without a usable fix, in sessions that have GPS.
 
     Each sample without a fix belongs to the run that started after the last
@@ -88,6 +98,7 @@ def gps_dropout_segments(samples: DataFrame) -> DataFrame:
         ["session_id"],
         "seq",
         running=[Running("last_fix", "max", F.when(F.col("fix"), F.col("seq")))],
+        drop_copies=drop_copies,
     )
     return (
         s.where(~F.col("fix"))
@@ -101,7 +112,7 @@ def gps_dropout_segments(samples: DataFrame) -> DataFrame:
     )
 
 
-def arrival_order_report(samples: DataFrame) -> DataFrame:
+def arrival_order_report(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Per session: samples that reached the server after a sample logged later.
 
     A suffix minimum of ``received_at`` (a scan from the session's last sample
@@ -117,6 +128,7 @@ def arrival_order_report(samples: DataFrame) -> DataFrame:
         "seq",
         running=[Running("later_rx", "min", F.col("rx"), inclusive=False)],
         descending=True,
+        drop_copies=drop_copies,
     )
     delay = F.greatest(F.lit(0.0), (F.col("rx") - F.col("later_rx")) / 1e6)
     return s.groupBy("session_id").agg(

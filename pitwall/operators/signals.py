@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS
 from pitwall.functions.geo import geodesic_m, valid_latitude
 from pitwall.operators.scan import Running, ordered_scan
+from pitwall.session import materialize
 
 BUCKET_NS = 100_000_000  # 100 ms
 G = 9.80665
@@ -45,13 +46,26 @@ def resample(
     (equal ``keys`` and ``order``); they are dropped inside the bucket shuffle.
     """
     group = [*keys, lap]
-    rows = df.where(F.col("Time").isNotNull())
     # The lap start is an aggregate, reduced map-side; the join back is
     # broadcast at runtime only when the lap table is small enough.
-    starts = rows.groupBy(*group).agg(F.min("Time").alias("_t0"))
-    rows = rows.join(starts, group)
+    starts = df.groupBy(*group).agg(F.min("Time").alias("_t0"))
+    return resample_from_starts(df.join(starts, group), keys, lap, order, every_ns, signals, dedupe)
+
+
+def resample_from_starts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lap: str,
+    order: str,
+    every_ns: int = BUCKET_NS,
+    signals: Sequence[str] = SIGNALS,
+    dedupe: bool = False,
+) -> DataFrame:
+    """:func:`resample` for rows that already carry their lap's start time ``_t0``."""
+    group = [*keys, lap]
     rows = (
-        rows.withColumn("_ns", _ns(F.col("Time")))
+        rows.where(F.col("Time").isNotNull())
+        .withColumn("_ns", _ns(F.col("Time")))
         .withColumn("_ns0", _ns(F.col("_t0")))
         .withColumn("bucket", F.expr(f"(_ns - _ns0) div {every_ns}"))
     )
@@ -67,8 +81,8 @@ def resample(
             aggs.append(F.max(c).alias(c))
         else:
             aggs.append(F.avg(c).alias(c))
-    out = rows.groupBy(*group, "bucket").agg(F.first("_t0").alias("_t0"), *aggs)
-    time = ((_ns(F.col("_t0")) + F.col("bucket") * every_ns) / 1e9).alias("Time")
+    out = rows.groupBy(*group, "bucket").agg(F.first("_ns0").alias("_ns0"), *aggs)
+    time = ((F.col("_ns0") + F.col("bucket") * every_ns) / 1e9).alias("Time")
     return out.select(*group, "bucket", time, *signals)
 
 
@@ -155,6 +169,23 @@ def gps_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def lap_facts(df: DataFrame, keys: Sequence[str], lap: str, order: str) -> DataFrame:
+    """One row per lap: ``_t0`` (least Time), ``_first_time`` (Time of its first row) and ``gps``.
+
+    ``gps`` is true for every lap of a group where some row has both
+    coordinates; it is spread over the group's laps by a window over this
+    small lap table, never over samples.
+    """
+    keys = list(keys)
+    both = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    per_lap = df.groupBy(*keys, lap).agg(
+        F.min("Time").alias("_t0"),
+        F.min_by("Time", order).alias("_first_time"),
+        F.max(both).alias("_lap_gps"),
+    )
+    return per_lap.withColumn("gps", F.max("_lap_gps").over(Window.partitionBy(*keys))).drop("_lap_gps")
+
+
 def processed_laps(
     df: DataFrame,
     keys: Sequence[str] = ("session_id",),
@@ -170,14 +201,16 @@ def processed_laps(
     (``pos`` is ``order``) and use elapsed seconds as Distance.  With
     ``fill=False`` the GPS rows keep their nulls, which tells which channels
     had values before filling; Distance is the same either way.
+
+    The samples are read once for a small per-lap fact table and once more
+    joined to it; the resampled GPS rows (a tenth of the samples or less) are
+    written under the shared folder before the distance scan reads them.
     """
     keys = list(keys)
-    gps = gps_groups(df, keys).withColumn("gps", F.lit(True))
-    tagged = df.join(gps, keys, "left")
-    with_gps = tagged.where(F.col("gps").isNotNull()).drop("gps")
-    without = tagged.where(F.col("gps").isNull()).drop("gps")
+    rows = df.join(lap_facts(df, keys, lap, order), [*keys, lap])
 
-    r = resample(with_gps, keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
+    r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
+    r = materialize(r, "resampled_laps")
     if fill:
         a = with_distance(zero_fill(r), [*keys, lap], "pos")
     else:
@@ -187,11 +220,11 @@ def processed_laps(
         a = r.join(dist.select(*keys, lap, "pos", "Distance"), [*keys, lap, "pos"])
     a = a.withColumn("gps", F.lit(True))
 
+    without = rows.where(~F.col("gps"))
     if dedupe:
         without = without.dropDuplicates([*keys, order])
-    b = with_elapsed(without, [*keys, lap], order).withColumn("pos", F.col(order)).withColumn(
-        "gps", F.lit(False)
-    )
+    b = without.withColumn("Distance", F.col("Time") - F.col("_first_time")).withColumn(
+        "pos", F.col(order)
+    ).withColumn("gps", F.lit(False))
     cols = [*keys, lap, "pos", "Time", "Distance", *SIGNALS, "gps"]
     return a.select(*cols).unionByName(b.select(*cols))
-

@@ -90,7 +90,7 @@ def best_laps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def session_status(spark: SparkSession, tables: str) -> DataFrame:
-    return laps.session_status(telemetry(spark, tables), samples(spark, tables))
+    return laps.session_status(telemetry(spark, tables))
 
 
 def session_lap_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,12 +101,17 @@ def best_lap_samples(spark: SparkSession, tables: str) -> DataFrame:
     return laps.best_lap_samples(samples(spark, tables), best(spark, tables)).drop("received_at")
 
 
+def raw_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored sample rows with NaN as null, copies still present (for jobs that drop them in their own shuffle)."""
+    return nan_as_null(telemetry(spark, tables))
+
+
 def split_on_time_reset(spark: SparkSession, tables: str) -> DataFrame:
-    return segments.split_on_time_reset(samples(spark, tables))
+    return segments.split_on_time_reset(raw_samples(spark, tables), drop_copies=True)
 
 
 def split_on_every_reset(spark: SparkSession, tables: str) -> DataFrame:
-    return segments.split_on_every_reset(samples(spark, tables))
+    return segments.split_on_every_reset(raw_samples(spark, tables), drop_copies=True)
 
 
 def session_preview(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
@@ -124,15 +129,15 @@ def session_preview(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
 
 
 def clock_mode(spark: SparkSession, tables: str) -> DataFrame:
-    return segments.clock_mode(samples(spark, tables))
+    return segments.clock_mode(raw_samples(spark, tables), drop_copies=True)
 
 
 def gps_dropout_segments(spark: SparkSession, tables: str) -> DataFrame:
-    return segments.gps_dropout_segments(samples(spark, tables))
+    return segments.gps_dropout_segments(raw_samples(spark, tables), drop_copies=True)
 
 
 def arrival_order_report(spark: SparkSession, tables: str) -> DataFrame:
-    return segments.arrival_order_report(samples(spark, tables))
+    return segments.arrival_order_report(raw_samples(spark, tables), drop_copies=True)
 
 
 def telemetry_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,9 +145,13 @@ def telemetry_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tc_events_raw(spark: SparkSession, tables: str) -> DataFrame:
-    return samples(spark, tables).where(F.col("TC_Intervention") == 34).select(
-        "session_id", "seq", "Lap", "Time", "Latitude", "Longitude", "TRQPCTRD", "SLIP"
-    )
+    """Samples with traction-control code 34.
+
+    Copies of a sample are identical, so the code filter runs before the
+    dedupe and reaches the Parquet scan.
+    """
+    t = telemetry(spark, tables).where(F.col("TC_Intervention") == 34)
+    return clean_samples(t).select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", "TRQPCTRD", "SLIP")
 
 
 # ---------------------------------------------------------------- raw-sample signals
