@@ -15,16 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS
-from pitwall.functions.geo import geodesic_m, valid_latitude
+from pitwall.functions.geo import geodesic_m, has_fix, valid_latitude
+from pitwall.functions.units import kmh_to_ms, ms2_to_g, to_nanos
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.session import materialize
 
 BUCKET_NS = 100_000_000  # 100 ms
-G = 9.80665
+
+# Resampling rules: named channels take these aggregates, every other signal
+# the mean of its non-null values.
+DEFAULT_RULES = {"Gear_Position": "last", "TC_Intervention": "max"}
 
 
 def _ns(c: Column) -> Column:
-    return F.round(c * 1e9).cast("long")
+    return to_nanos(c)
 
 
 def resample(
@@ -35,21 +39,24 @@ def resample(
     every_ns: int = BUCKET_NS,
     signals: Sequence[str] = SIGNALS,
     dedupe: bool = False,
+    rules: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per non-empty bucket of each lap: ``keys``, ``lap``, ``bucket``, ``Time``, signals.
 
     Buckets are ``[t0 + k*every, t0 + (k+1)*every)`` with ``t0`` the lap's least
-    Time, computed in integer nanoseconds.  ``Gear_Position`` takes the last
-    non-null value by (Time, order), ``TC_Intervention`` the largest value and
-    every other signal the mean of its non-null values.  Rows without a Time
-    are dropped.  With ``dedupe`` the input may hold identical copies of a row
-    (equal ``keys`` and ``order``); they are dropped inside the bucket shuffle.
+    Time, computed in integer nanoseconds.  By default (``rules``)
+    ``Gear_Position`` takes the last non-null value by (Time, order),
+    ``TC_Intervention`` the largest value and every other signal the mean of
+    its non-null values; a rule is one of ``mean``, ``max``, ``min``,
+    ``first`` or ``last``.  Rows without a Time are dropped.  With ``dedupe``
+    the input may hold identical copies of a row (equal ``keys`` and
+    ``order``); they are dropped inside the bucket shuffle.
     """
     group = [*keys, lap]
     # The lap start is an aggregate, reduced map-side; the join back is
     # broadcast at runtime only when the lap table is small enough.
     starts = df.groupBy(*group).agg(F.min("Time").alias("_t0"))
-    return resample_from_starts(df.join(starts, group), keys, lap, order, every_ns, signals, dedupe)
+    return resample_from_starts(df.join(starts, group), keys, lap, order, every_ns, signals, dedupe, rules)
 
 
 def resample_from_starts(
@@ -60,8 +67,10 @@ def resample_from_starts(
     every_ns: int = BUCKET_NS,
     signals: Sequence[str] = SIGNALS,
     dedupe: bool = False,
+    rules: dict[str, str] | None = None,
 ) -> DataFrame:
     """:func:`resample` for rows that already carry their lap's start time ``_t0``."""
+    rules = DEFAULT_RULES if rules is None else rules
     group = [*keys, lap]
     rows = (
         rows.where(F.col("Time").isNotNull())
@@ -71,16 +80,15 @@ def resample_from_starts(
     )
     if dedupe:
         rows = rows.repartition(*group, "bucket").dropDuplicates([*group, "bucket", order])
-    aggs = []
-    for c in signals:
-        if c == "Gear_Position":
-            aggs.append(
-                F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("_ns", order))).alias(c)
-            )
-        elif c == "TC_Intervention":
-            aggs.append(F.max(c).alias(c))
-        else:
-            aggs.append(F.avg(c).alias(c))
+    when_present = {c: F.when(F.col(c).isNotNull(), F.struct("_ns", order)) for c in signals}
+    make = {
+        "mean": lambda c: F.avg(c),
+        "max": lambda c: F.max(c),
+        "min": lambda c: F.min(c),
+        "last": lambda c: F.max_by(c, when_present[c]),
+        "first": lambda c: F.min_by(c, when_present[c]),
+    }
+    aggs = [make[rules.get(c, "mean")](c).alias(c) for c in signals]
     out = rows.groupBy(*group, "bucket").agg(F.first("_ns0").alias("_ns0"), *aggs)
     time = ((F.col("_ns0") + F.col("bucket") * every_ns) / 1e9).alias("Time")
     return out.select(*group, "bucket", time, *signals)
@@ -153,9 +161,9 @@ def with_derived_g(df: DataFrame, keys: Sequence[str], order: str, name: str = "
     missing time); null where dt is 0.
     """
     s = ordered_scan(df, list(keys), order, previous=["Speed_kmh", "Time"])
-    dv = F.coalesce((F.col("Speed_kmh") - F.col("prev_Speed_kmh")) / 3.6, F.lit(0.0))
+    dv = F.coalesce(kmh_to_ms(F.col("Speed_kmh") - F.col("prev_Speed_kmh")), F.lit(0.0))
     dt = F.coalesce(F.col("Time") - F.col("prev_Time"), F.lit(1e-9))
-    return s.withColumn(name, F.try_divide(F.try_divide(dv, dt), F.lit(G))).drop(
+    return s.withColumn(name, ms2_to_g(F.try_divide(dv, dt))).drop(
         "prev_Speed_kmh", "prev_Time"
     )
 
@@ -186,6 +194,16 @@ def lap_facts(df: DataFrame, keys: Sequence[str], lap: str, order: str) -> DataF
     return per_lap.withColumn("gps", F.max("_lap_gps").over(Window.partitionBy(*keys))).drop("_lap_gps")
 
 
+def _skip_missing_distance(r: DataFrame, keys: list[str], lap: str) -> DataFrame:
+    """Distance measured between valid fixes only; rows without a fix keep the last fix's Distance."""
+    group = [*keys, lap]
+    fix = has_fix(F.col("Latitude"), F.col("Longitude"))
+    steps = segment_steps(r.where(fix).select(*group, "pos", "Latitude", "Longitude"), group, "pos", running_name="_d")
+    rows = r.join(steps.select(*group, "pos", "_d"), [*group, "pos"], "left")
+    rows = ordered_scan(rows, group, "pos", running=[Running("_carried", "max", F.col("_d"))])
+    return rows.withColumn("Distance", F.coalesce(F.col("_carried"), F.lit(0.0))).drop("_d", "_carried")
+
+
 def processed_laps(
     df: DataFrame,
     keys: Sequence[str] = ("session_id",),
@@ -193,6 +211,8 @@ def processed_laps(
     order: str = "seq",
     fill: bool = True,
     dedupe: bool = False,
+    missing: str = "zero",
+    derive_g: bool = False,
 ) -> DataFrame:
     """The dashboard's processing of every lap: ``keys``, ``lap``, ``pos``, Time, Distance, signals, ``gps``.
 
@@ -202,22 +222,34 @@ def processed_laps(
     ``fill=False`` the GPS rows keep their nulls, which tells which channels
     had values before filling; Distance is the same either way.
 
+    ``missing="skip"`` leaves GPS rows unfilled and measures Distance from the
+    last valid fix, instead of the dashboard's zero filling (which sends a
+    bucket without a fix to 0/0).  ``derive_g`` replaces GYXAC with the
+    acceleration derived from speed and time, for loggers without an
+    accelerometer.
+
     The samples are read once for a small per-lap fact table and once more
     joined to it; the resampled GPS rows (a tenth of the samples or less) are
     written under the shared folder before the distance scan reads them.
     """
     keys = list(keys)
-    rows = df.join(lap_facts(df, keys, lap, order), [*keys, lap])
+    group = [*keys, lap]
+    rows = df.join(lap_facts(df, keys, lap, order), group)
 
     r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
     r = materialize(r, "resampled_laps")
-    if fill:
-        a = with_distance(zero_fill(r), [*keys, lap], "pos")
+    if missing == "skip":
+        a = _skip_missing_distance(r, keys, lap)
+    elif fill:
+        a = with_distance(zero_fill(r), group, "pos")
     else:
-        dist = with_distance(
-            zero_fill(r.select(*keys, lap, "pos", "Latitude", "Longitude")), [*keys, lap], "pos"
+        dist = with_distance(zero_fill(r.select(*group, "pos", "Latitude", "Longitude")), group, "pos")
+        a = r.join(dist.select(*group, "pos", "Distance"), [*group, "pos"])
+    if derive_g:
+        base = zero_fill(a) if (fill and missing != "skip") else a
+        a = with_derived_g(base, group, "pos", name="GYXAC_derived").withColumn("GYXAC", F.col("GYXAC_derived")).drop(
+            "GYXAC_derived"
         )
-        a = r.join(dist.select(*keys, lap, "pos", "Distance"), [*keys, lap, "pos"])
     a = a.withColumn("gps", F.lit(True))
 
     without = rows.where(~F.col("gps"))
@@ -226,5 +258,9 @@ def processed_laps(
     b = without.withColumn("Distance", F.col("Time") - F.col("_first_time")).withColumn(
         "pos", F.col(order)
     ).withColumn("gps", F.lit(False))
+    if derive_g:
+        b = with_derived_g(b, group, "pos", name="GYXAC_derived").withColumn("GYXAC", F.col("GYXAC_derived")).drop(
+            "GYXAC_derived"
+        )
     cols = [*keys, lap, "pos", "Time", "Distance", *SIGNALS, "gps"]
     return a.select(*cols).unionByName(b.select(*cols))

@@ -114,3 +114,16 @@ def test_current_session_store(spark, sf0001):
     got = sorted(map(tuple, exports.current_session_table(spark, root).select("session_id", "updated_at").collect()))
     assert got == want
     assert store.latest_snapshot(spark, root).count() == len(want)
+
+
+def test_converted_files_read_back(spark):
+    out = tempfile.mkdtemp(prefix="pitwall-back-")
+    lines = lines_df(spark, {"up/a.csv": export("Lap,Time,Ne,TPS", ["1,0.1,9000,ERR", "2,0.2,9100,55.5"])})
+    exports.convert_logs_to_files(spark, lines, out)[0].collect()
+    back = logger.read_channel_files(spark, os.path.join(out, "up")).orderBy("line_no").collect()
+    assert [(r["line_no"], r["Time"], r["Lap"], r["RPM"], r["Throttle_pct"], r["LAF1"]) for r in back] == [
+        (2, 0.1, 1, 9000.0, None, None),
+        (3, 0.2, 2, 9100.0, 55.5, None),
+    ]
+    text = logger.read_channel_files(spark, os.path.join(out, "up"), typed=False).orderBy("line_no").collect()
+    assert [r["Throttle_pct"] for r in text] == ["ERR", "55.5"]

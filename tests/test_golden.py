@@ -366,3 +366,24 @@ def test_offline_coaching_report(spark):
     text = coaching.offline_reports(metrics, req).collect()[0]["report"]
     assert "- Speed_kmh: B is higher than A (100.00 vs 101.50, difference 1.50)" in text
     assert "- max_decel: B is higher than A" in text and text.endswith("B carried more mean speed than A.")
+
+
+def test_skipping_missing_fixes_measures_from_the_last_fix(spark):
+    pts = [(35.0, 137.0), (None, None), (35.0002, 137.0)]
+    df = samples(spark, [{"Lap": 1, "Time": 0.1 * i, "Latitude": a, "Longitude": b} for i, (a, b) in enumerate(pts)])
+    out = signals.processed_laps(df, lap="Lap", missing="skip").orderBy("pos").collect()
+    assert [r["Distance"] for r in out] == pytest.approx([0, 0, 22.188115], abs=1e-3)
+    assert out[1]["Latitude"] is None
+
+
+def test_derived_g_replaces_the_accelerometer(spark):
+    pts = [(0, 36), (1, 72), (2, 36)]
+    df = samples(spark, [{"Lap": 1, "Time": float(t), "Speed_kmh": float(v), "GYXAC": 5.0} for t, v in pts])
+    out = signals.processed_laps(df, lap="Lap", derive_g=True).orderBy("pos").collect()
+    assert [r["GYXAC"] for r in out] == pytest.approx([0, 1.019716, -1.019716], abs=1e-6)
+
+
+def test_resample_rules(spark):
+    rows = [{"Lap": 1, "Time": t, "RPM": v} for t, v in ((0.0, 1.0), (0.05, 3.0))]
+    out = signals.resample(samples(spark, rows), ["session_id"], "Lap", rules={"RPM": "max"}).collect()
+    assert out[0]["RPM"] == 3.0
