@@ -1,7 +1,7 @@
 """Lap times, lap bounds and best laps over the whole sample archive.
 
 A lap is (session_id, lap) where a blank logged lap counts as lap 0.  The
-picker's rules: a lap's time is its largest ``Time`` (the clock at the lap's
+best-lap rules: a lap's time is its largest ``Time`` (the clock at the lap's
 end, not a duration) and a lap with any missing time has none; a session
 needs three or more distinct laps; its lowest and highest laps (out-lap and
 in-lap) never compete; the smallest time wins, ties to the lower lap.
@@ -67,7 +67,7 @@ def lap_stats(telemetry: DataFrame) -> DataFrame:
 
 
 def lap_time() -> F.Column:
-    """The picker's lap time: largest Time, or null if any Time of the lap is missing."""
+    """A lap's time: largest Time, or null if any Time of the lap is missing."""
     return F.when(~F.col("has_null_time"), F.col("max_time"))
 
 

@@ -31,7 +31,8 @@ def segments(
 
     A fall is a row whose Time is strictly below the previous row's, both
     present, so a missing Time hides a fall at its position.  With
-    ``max_segments=2`` only the first fall splits (the dashboard's rule).
+    ``max_segments=2`` only the first fall splits, which separates two laps
+    combined back to back.
     """
     s = ordered_scan(
         samples,

@@ -1,6 +1,6 @@
 """Resampling, track distance, elapsed time and derived acceleration.
 
-``process_laps`` is the dashboard's processing chain for every lap of the
+``processed_laps`` is the lap processing chain, run for every lap of the
 archive at once.  A lap with GPS is resampled into 100 ms buckets anchored
 at the lap's first time, zero-filled, and given a running geodesic distance;
 a lap without GPS keeps its samples and uses elapsed seconds as its axis.
@@ -95,7 +95,7 @@ def resample_from_starts(
 
 
 def zero_fill(df: DataFrame, columns: Sequence[str] = SIGNALS) -> DataFrame:
-    """Missing values become 0 in every listed column (the dashboard's GPS branch)."""
+    """Missing values become 0 in every listed column (the rule for GPS laps)."""
     return df.fillna(0, subset=[c for c in columns if c in df.columns])
 
 
@@ -213,8 +213,9 @@ def processed_laps(
     dedupe: bool = False,
     missing: str = "zero",
     derive_g: bool = False,
+    checkpoint: bool = False,
 ) -> DataFrame:
-    """The dashboard's processing of every lap: ``keys``, ``lap``, ``pos``, Time, Distance, signals, ``gps``.
+    """Processing of every lap: ``keys``, ``lap``, ``pos``, Time, Distance, signals, ``gps``.
 
     Groups with GPS are resampled (``pos`` is the bucket), zero-filled when
     ``fill`` and given geodesic Distance; groups without GPS keep their rows
@@ -223,21 +224,25 @@ def processed_laps(
     had values before filling; Distance is the same either way.
 
     ``missing="skip"`` leaves GPS rows unfilled and measures Distance from the
-    last valid fix, instead of the dashboard's zero filling (which sends a
+    last valid fix, instead of zero filling (which sends a
     bucket without a fix to 0/0).  ``derive_g`` replaces GYXAC with the
     acceleration derived from speed and time, for loggers without an
     accelerometer.
 
     The samples are read once for a small per-lap fact table and once more
-    joined to it; the resampled GPS rows (a tenth of the samples or less) are
-    written under the shared folder before the distance scan reads them.
+    joined to it.  With ``checkpoint`` the resampled GPS rows (a tenth of the
+    samples or less) are written under the shared folder before the distance
+    scan reads them twice; without it the scan recomputes them.
     """
     keys = list(keys)
     group = [*keys, lap]
     rows = df.join(lap_facts(df, keys, lap, order), group)
 
     r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
-    r = materialize(r, "resampled_laps")
+    if checkpoint or not fill:
+        # Unfilled output joins the resampled rows with their distances, so
+        # they are read three times; write them once.
+        r = materialize(r, "resampled_laps")
     if missing == "skip":
         a = _skip_missing_distance(r, keys, lap)
     elif fill:

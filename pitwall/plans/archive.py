@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.channels import SIGNALS
+from pitwall.channels import SIGNALS, TC_CODE
 from pitwall.operators import coaching, compare, events, laps, reports, segments, signals
 from pitwall.session import materialize
 from pitwall.sources import logger
@@ -48,14 +48,17 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "logger_lines")
 
 
-def processed(spark: SparkSession, tables: str, fill: bool = True) -> DataFrame:
-    """Processed laps of the archive (``lap`` key column, ``pos``, Distance, signals, ``gps``).
+def processed(spark: SparkSession, tables: str, fill: bool = True, checkpoint: bool = False) -> DataFrame:
+    """Processed laps of the archive (``lap_no`` key column, ``pos``, Distance, signals, ``gps``).
 
     Copies of a sample are dropped inside the resampling shuffle, so the raw
-    table is shuffled once.
+    table is shuffled once.  ``checkpoint`` writes the resampled rows before
+    the distance scan reads them twice (worth it when the archive is large).
     """
     raw = with_lap_key(nan_as_null(telemetry(spark, tables)))
-    return signals.processed_laps(raw, keys=("session_id",), lap="lap_no", order="seq", fill=fill, dedupe=True)
+    return signals.processed_laps(
+        raw, keys=("session_id",), lap="lap_no", order="seq", fill=fill, dedupe=True, checkpoint=checkpoint
+    )
 
 
 def _out(df: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def tc_events_raw(spark: SparkSession, tables: str) -> DataFrame:
     Copies of a sample are identical, so the code filter runs before the
     dedupe and reaches the Parquet scan.
     """
-    t = telemetry(spark, tables).where(F.col("TC_Intervention") == 34)
+    t = telemetry(spark, tables).where(F.col("TC_Intervention") == TC_CODE)
     return clean_samples(t).select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", "TRQPCTRD", "SLIP")
 
 
@@ -197,11 +200,7 @@ def resample_laps(spark: SparkSession, tables: str) -> DataFrame:
 
 def process_laps(spark: SparkSession, tables: str) -> DataFrame:
     """Processed laps, written under the shared folder for event, marker and summary jobs."""
-    return materialize(_out(processed(spark, tables)).select(*PROCESSED_COLUMNS), "process_laps")
-
-
-def _gps_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    return signals.gps_groups(telemetry(spark, tables), ["session_id"])
+    return materialize(_out(processed(spark, tables, checkpoint=True)).select(*PROCESSED_COLUMNS), "process_laps")
 
 
 def _afr_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -246,7 +245,7 @@ def deep_lean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distance_markers(spark: SparkSession, tables: str) -> DataFrame:
-    p = processed(spark, tables).join(_gps_sessions(spark, tables), "session_id", "left_semi")
+    p = processed(spark, tables).where("gps")
     m = events.distance_markers(p, ["session_id", "lap_no"])
     return _out(m).select(
         "session_id", "Lap", "pos", "Distance", F.col("Distance").cast("long").alias("label"), "Latitude", "Longitude"
@@ -262,12 +261,12 @@ def max_deceleration(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def track_center(spark: SparkSession, tables: str) -> DataFrame:
-    p = processed(spark, tables).join(_gps_sessions(spark, tables), "session_id", "left_semi")
+    p = processed(spark, tables).where("gps")
     return events.track_center(p, ["session_id"])
 
 
 def track_lines(spark: SparkSession, tables: str) -> DataFrame:
-    p = processed(spark, tables).join(_gps_sessions(spark, tables), "session_id", "left_semi")
+    p = processed(spark, tables).where("gps")
     return _out(events.track_lines(p, ["session_id", "lap_no"]))
 
 
@@ -279,7 +278,9 @@ def lap_feature_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def best_lap_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    return compare.best_lap_pairs(samples(spark, tables), best(spark, tables), requests(spark, tables))
+    return compare.best_lap_pairs(
+        raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True
+    )
 
 
 def labelled_best_laps(spark: SparkSession, tables: str) -> DataFrame:
@@ -292,7 +293,8 @@ def pair_best_lap_delta(spark: SparkSession, tables: str) -> DataFrame:
 
 def _split(spark: SparkSession, tables: str) -> DataFrame:
     """Combined best laps split into lap 1 and 2, written once for the comparison jobs."""
-    return materialize(compare.split_pairs(best_lap_pairs(spark, tables)), "comparison_rows")
+    rows = compare.combined_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True)
+    return compare.keep_two_laps(materialize(rows, "comparison_rows"))
 
 
 def comparison_laps(spark: SparkSession, tables: str) -> DataFrame:

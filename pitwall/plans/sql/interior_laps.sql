@@ -1,4 +1,4 @@
--- Laps that may compete for best lap, with their picker lap time.
+-- Laps that may compete for best lap, with their lap time.
 WITH s AS (
   SELECT session_id, COALESCE("Lap", 0) AS lap,
          CASE WHEN isnan("Time") THEN NULL ELSE "Time" END AS t

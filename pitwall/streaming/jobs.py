@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.channels import TC_CODE
 from pitwall.functions.numbers import nan_to_null
 from pitwall.operators import compare, laps
 from pitwall.session import materialize, scratch_path
@@ -81,7 +82,7 @@ def ingested_table(spark: SparkSession, root: str) -> DataFrame:
 
 def start_tc_events(stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Append traction-control samples (code 34) of each batch."""
-    events = stream.where(F.col("TC_Intervention") == 34).select(*TC_COLUMNS)
+    events = stream.where(F.col("TC_Intervention") == TC_CODE).select(*TC_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append_run(nan_as_null(batch.dropDuplicates(["session_id", "seq"])), f"{root}/events", _run(batch_id))

@@ -322,7 +322,7 @@ def test_summary_text(spark):
     )
 
 
-def test_geodesic_matches_vincenty_reference_values(spark):
+def test_geodesic_long_step_is_symmetric(spark):
     df = spark.createDataFrame([(35.0, 137.0, 0.0, 0.0)], "a double, b double, c double, d double")
     there, back = df.select(
         geodesic_m(F.col("a"), F.col("b"), F.col("c"), F.col("d")),
