@@ -11,6 +11,8 @@ antipodal points; such steps do not occur between successive samples.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +100,16 @@ def _vincenty_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     return F.aggregate(steps, start, step, finish)
 
 
+@lru_cache(maxsize=32)
+def geodesic_between(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """:func:`geodesic_m` between named columns, built once per process.
+
+    The expression has a few hundred nodes; building it from Python costs
+    as many calls into the JVM, so jobs that use it repeatedly share one.
+    """
+    return geodesic_m(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))
+
+
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Metres between two WGS-84 points (degrees); null if any input is null."""
     local = _local_metres(lat1, lon1, lat2, lon2)

@@ -79,8 +79,10 @@ def rider_track_bests(best: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def monthly_track_bests(best: DataFrame, current: DataFrame) -> DataFrame:
+    # The UTC calendar day from epoch seconds, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("started_at")) / 86400).cast("int"))
     rows = best.join(current.select("session_id", "track_id", "started_at"), "session_id").withColumn(
-        "month", F.trunc(F.to_date(F.col("started_at")), "month")
+        "month", F.trunc(utc_day, "month")
     )
     return _best_per(rows, ["track_id", "month"])
 

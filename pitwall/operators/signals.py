@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS
-from pitwall.functions.geo import geodesic_m, has_fix, valid_latitude
+from pitwall.functions.geo import geodesic_between, has_fix, valid_latitude
 from pitwall.functions.units import kmh_to_ms, ms2_to_g, to_nanos
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.session import materialize
@@ -106,12 +106,11 @@ def with_distance(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     either latitude is beyond +-90.  Any other step, even one into a
     zero-filled 0/0 position, is measured.
     """
-    plat, plon = F.col("prev_Latitude"), F.col("prev_Longitude")
-    lat, lon = F.col("Latitude"), F.col("Longitude")
+    plat, lat = F.col("prev_Latitude"), F.col("Latitude")
     step = (
         F.when(plat.isNull() | (plat == 0), F.lit(0.0))
         .when(~valid_latitude(plat) | ~valid_latitude(lat), F.lit(0.0))
-        .otherwise(F.coalesce(geodesic_m(plat, plon, lat, lon), F.lit(0.0)))
+        .otherwise(F.coalesce(geodesic_between("prev_Latitude", "prev_Longitude", "Latitude", "Longitude"), F.lit(0.0)))
     )
     s = ordered_scan(
         df, list(keys), order, previous=["Latitude", "Longitude"], running=[Running("Distance", "sum", step)]
@@ -121,9 +120,8 @@ def with_distance(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def step_expr() -> Column:
     """Geodesic metres from the previous row's position; 0 for a group's first row."""
-    plat, plon = F.col("prev_Latitude"), F.col("prev_Longitude")
-    return F.when(plat.isNull(), F.lit(0.0)).otherwise(
-        geodesic_m(plat, plon, F.col("Latitude"), F.col("Longitude"))
+    return F.when(F.col("prev_Latitude").isNull(), F.lit(0.0)).otherwise(
+        geodesic_between("prev_Latitude", "prev_Longitude", "Latitude", "Longitude")
     )
 
 

@@ -204,7 +204,7 @@ def process_laps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _afr_rows(spark: SparkSession, tables: str) -> DataFrame:
-    lam = events.lambda_groups(telemetry(spark, tables), ["session_id"])
+    lam = events.lambda_groups(raw_samples(spark, tables), ["session_id"])
     return events.with_afr(processed(spark, tables), lam, ["session_id"])
 
 
