@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numbers import nan_to_null
 from pitwall.operators.scan import ordered_scan
-from pitwall.sources.tables import with_lap_key
+from pitwall.sources.tables import clean_samples, with_lap_key
 
 MIN_LAPS = 3
 
@@ -214,7 +214,13 @@ def session_status(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     )
 
 
-def best_lap_samples(samples: DataFrame, best: DataFrame) -> DataFrame:
-    """Every sample of each session's best lap, values unchanged."""
+def best_lap_samples(telemetry: DataFrame, best: DataFrame) -> DataFrame:
+    """Every sample of each session's best lap, values unchanged (NaN as null).
+
+    Rows are cut to the best laps first, against the small best-lap table,
+    and only those are deduplicated, so the shuffle carries one lap per
+    session instead of the archive.
+    """
     keys = best.select("session_id", F.col("best_lap").alias("lap_no"))
-    return with_lap_key(samples).join(keys, ["session_id", "lap_no"], "left_semi").drop("lap_no")
+    rows = with_lap_key(telemetry).join(keys, ["session_id", "lap_no"], "left_semi").drop("lap_no")
+    return clean_samples(rows)

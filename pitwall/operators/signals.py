@@ -125,14 +125,18 @@ def step_expr() -> Column:
     )
 
 
-def segment_steps(df: DataFrame, keys: Sequence[str], order: str, running_name: str | None = None) -> DataFrame:
+def segment_steps(
+    df: DataFrame, keys: Sequence[str], order: str, running_name: str | None = None, drop_copies: bool = False
+) -> DataFrame:
     """Add ``step``: geodesic metres from the previous row of the group, 0 for the first.
 
     With ``running_name`` also add the running sum of steps under that name.
     Callers keep only rows with a usable fix, so every step is between fixes.
     """
     running = [Running(running_name, "sum", step_expr())] if running_name else []
-    s = ordered_scan(df, list(keys), order, previous=["Latitude", "Longitude"], running=running)
+    s = ordered_scan(
+        df, list(keys), order, previous=["Latitude", "Longitude"], running=running, drop_copies=drop_copies
+    )
     return s.withColumn("step", step_expr()).drop("prev_Latitude", "prev_Longitude")
 
 
@@ -151,14 +155,16 @@ def with_elapsed(df: DataFrame, keys: Sequence[str], order: str, name: str = "Di
     )
 
 
-def with_derived_g(df: DataFrame, keys: Sequence[str], order: str, name: str = "derived_g") -> DataFrame:
+def with_derived_g(
+    df: DataFrame, keys: Sequence[str], order: str, name: str = "derived_g", drop_copies: bool = False
+) -> DataFrame:
     """Add longitudinal acceleration in g from speed and time.
 
     dv = change of Speed_kmh / 3.6 from the previous row (0 at the first row or
     with a missing speed); dt = change of Time (1e-9 at the first row or with a
     missing time); null where dt is 0.
     """
-    s = ordered_scan(df, list(keys), order, previous=["Speed_kmh", "Time"])
+    s = ordered_scan(df, list(keys), order, previous=["Speed_kmh", "Time"], drop_copies=drop_copies)
     dv = F.coalesce(kmh_to_ms(F.col("Speed_kmh") - F.col("prev_Speed_kmh")), F.lit(0.0))
     dt = F.coalesce(F.col("Time") - F.col("prev_Time"), F.lit(1e-9))
     return s.withColumn(name, ms2_to_g(F.try_divide(dv, dt))).drop(

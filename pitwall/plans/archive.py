@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS, TC_CODE
+from pitwall.functions.geo import has_fix
 from pitwall.operators import coaching, compare, events, laps, reports, segments, signals
 from pitwall.session import materialize
 from pitwall.sources import logger
@@ -101,7 +102,7 @@ def session_lap_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def best_lap_samples(spark: SparkSession, tables: str) -> DataFrame:
-    return laps.best_lap_samples(samples(spark, tables), best(spark, tables)).drop("received_at")
+    return laps.best_lap_samples(telemetry(spark, tables), best(spark, tables)).drop("received_at")
 
 
 def raw_samples(spark: SparkSession, tables: str) -> DataFrame:
@@ -161,19 +162,20 @@ def tc_events_raw(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _fixes(spark: SparkSession, tables: str) -> DataFrame:
-    from pitwall.functions.geo import has_fix
-
-    s = with_lap_key(samples(spark, tables).select("session_id", "seq", "Lap", "Latitude", "Longitude"))
+    """Stored samples with a usable GPS fix, copies still present."""
+    s = with_lap_key(raw_samples(spark, tables).select("session_id", "seq", "Lap", "Latitude", "Longitude"))
     return s.where(has_fix(F.col("Latitude"), F.col("Longitude")))
 
 
 def raw_segment_distance(spark: SparkSession, tables: str) -> DataFrame:
-    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq")
+    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq", drop_copies=True)
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "step")
 
 
 def raw_lap_distance(spark: SparkSession, tables: str) -> DataFrame:
-    s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq", running_name="distance")
+    s = signals.segment_steps(
+        _fixes(spark, tables), ["session_id", "lap_no"], "seq", running_name="distance", drop_copies=True
+    )
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "distance")
 
 
@@ -184,8 +186,8 @@ def elapsed_axis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def longitudinal_g(spark: SparkSession, tables: str) -> DataFrame:
-    s = with_lap_key(samples(spark, tables).select("session_id", "seq", "Lap", "Time", "Speed_kmh"))
-    s = signals.with_derived_g(s, ["session_id", "lap_no"], "seq")
+    s = with_lap_key(raw_samples(spark, tables).select("session_id", "seq", "Lap", "Time", "Speed_kmh"))
+    s = signals.with_derived_g(s, ["session_id", "lap_no"], "seq", drop_copies=True)
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "derived_g")
 
 
@@ -284,7 +286,7 @@ def best_lap_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_best_laps(spark: SparkSession, tables: str) -> DataFrame:
-    return compare.labelled_best_laps(samples(spark, tables), best(spark, tables), requests(spark, tables))
+    return compare.labelled_best_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables))
 
 
 def pair_best_lap_delta(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,3 +37,17 @@ def clean_samples(telemetry: DataFrame) -> DataFrame:
 def with_lap_key(df: DataFrame, lap: str = "Lap", name: str = "lap_no") -> DataFrame:
     """Add the lap key: the logged lap number, with a blank lap counted as lap 0."""
     return df.withColumn(name, F.coalesce(F.col(lap), F.lit(0)).cast("int"))
+
+
+def missing_columns(df: DataFrame, names: list[str]) -> list[str]:
+    """The listed columns that ``df`` lacks, in the listed order (names match exactly)."""
+    have = set(df.columns)
+    return [n for n in names if n not in have]
+
+
+def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` unchanged, or ValueError naming the required columns it lacks."""
+    lacking = missing_columns(df, names)
+    if lacking:
+        raise ValueError(f"missing required columns: {', '.join(lacking)}")
+    return df
