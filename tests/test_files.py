@@ -127,3 +127,13 @@ def test_converted_files_read_back(spark):
     ]
     text = logger.read_channel_files(spark, os.path.join(out, "up"), typed=False).orderBy("line_no").collect()
     assert [r["Throttle_pct"] for r in text] == ["ERR", "55.5"]
+
+
+def test_sorted_table_writers(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="pitwall-tables-")
+    exports.write_clean_samples(spark, sf0001, os.path.join(out, "samples"))
+    back = spark.read.parquet(os.path.join(out, "samples"))
+    assert back.count() == back.select("session_id", "seq").distinct().count() > 0
+    lines = spark.read.parquet(f"{sf0001}/logger_lines.parquet")
+    exports.write_typed_samples(spark, lines, os.path.join(out, "typed"))
+    assert spark.read.parquet(os.path.join(out, "typed")).count() == logger.convert(lines).count()
