@@ -76,21 +76,24 @@ def lean_side(processed: DataFrame) -> DataFrame:
     return processed.withColumn("side", lean_side_col()).where(F.col("side").isNotNull())
 
 
+def peak_rows(sided: DataFrame, keys: Sequence[str], extra: Sequence[str], side: str = "side") -> DataFrame:
+    """Per lap and lean side (column ``side``), the row with the largest absolute lean, ties to the lowest pos.
+
+    The peak is a hash aggregate over all rows; only rows at their peak take
+    part in breaking ties, so the struct-ordered pick runs over a handful.
+    """
+    group = [*keys, side]
+    peaks = sided.groupBy(*group).agg(F.max(F.abs("Lean_Angle")).alias("_peak"))
+    at_peak = sided.join(peaks, group).where(F.abs("Lean_Angle") == F.col("_peak"))
+    best = at_peak.groupBy(*group).agg(
+        F.min_by(F.struct("pos", "Lean_Angle", *extra), F.col("pos")).alias("p")
+    )
+    return best.select(*group, "p.pos", "p.Lean_Angle", *[f"p.{c}" for c in extra])
+
+
 def peak_lean(processed: DataFrame, keys: Sequence[str], extra: Sequence[str] = ("Distance", "Latitude", "Longitude")) -> DataFrame:
     """Per lap and side, the row with the largest absolute lean, ties to the lowest pos."""
-    keys = list(keys)
-    sided = lean_side(processed)
-    best = sided.groupBy(*keys, "side").agg(
-        F.min(
-            F.struct(
-                (-F.abs(F.col("Lean_Angle"))).alias("_k"),
-                F.col("pos"),
-                F.col("Lean_Angle"),
-                *[F.col(c) for c in extra],
-            )
-        ).alias("p")
-    )
-    return best.select(*keys, "side", "p.pos", "p.Lean_Angle", *[f"p.{c}" for c in extra])
+    return peak_rows(lean_side(processed), keys, extra)
 
 
 def deep_lean(processed: DataFrame, keys: Sequence[str], within: float = DEEP_LEAN_WITHIN_DEG) -> DataFrame:

@@ -112,18 +112,23 @@ def ordered_scan(
         ],
     )
 
-    # One row per non-empty block: its first row, its last values, its totals.
-    first_of, last_of = (F.max_by, F.min_by) if descending else (F.min_by, F.max_by)
-    summary = d.groupBy(*keys, blk).agg(
-        first_of(F.struct(*[c for c in cols if c not in keys]), F.col(order)).alias("_scan_row"),
+    # One row per non-empty block: its first row (flagged by the local window),
+    # its last values and its totals.  Only scalar aggregates run over the
+    # rows, so Spark keeps hash aggregation.
+    last_of = F.min_by if descending else F.max_by
+    totals = d.groupBy(*keys, blk).agg(
         *[last_of(F.col(c), F.col(order)).alias(f"_scan_last_{c}") for c in previous],
         *[_AGGS[r.agg](f"_scan_v_{r.name}").alias(f"_scan_rest_{r.name}") for r in running],
     )
+    firsts = d.where(F.col("_scan_first")).select(
+        *keys, blk, *[F.col(c).alias(f"_scan_row_{c}") for c in cols if c not in keys]
+    )
+    summary = totals.join(firsts, [*keys, blk])
     blocks = Window.partitionBy(*keys).orderBy(F.col(blk).desc() if descending else F.col(blk))
     carry = summary.select(
         *keys,
         blk,
-        *[F.col(f"_scan_row.{c}").alias(c) for c in cols if c not in keys],
+        *[F.col(f"_scan_row_{c}").alias(c) for c in cols if c not in keys],
         *[F.lag(f"_scan_last_{c}").over(blocks).alias(f"prev_{c}") for c in previous],
         *[F.col(f"_scan_rest_{r.name}") for r in running],
     )

@@ -80,7 +80,18 @@ def resample_from_starts(
     )
     if dedupe:
         rows = rows.repartition(*group, "bucket").dropDuplicates([*group, "bucket", order])
-    when_present = {c: F.when(F.col(c).isNotNull(), F.struct("_ns", order)) for c in signals}
+    # "Last" and "first" order rows by (Time, order).  Both are packed into one
+    # long key (offset of Time within its bucket, then the row position) so
+    # Spark keeps a hash aggregate; a struct key would force a sort-based one.
+    offset_bits = int(every_ns).bit_length()
+    order_bits = 62 - offset_bits
+    offset = F.col("_ns") - F.col("_ns0") - F.col("bucket") * every_ns
+    key = F.when(
+        F.col(order).between(0, (1 << order_bits) - 1),
+        F.shiftleft(offset, order_bits) + F.col(order),
+    ).otherwise(F.raise_error(F.lit(f"{order} outside 0..2^{order_bits} cannot be ordered for resampling")))
+    rows = rows.withColumn("_key", key)
+    when_present = {c: F.when(F.col(c).isNotNull(), F.col("_key")) for c in signals}
     make = {
         "mean": lambda c: F.avg(c),
         "max": lambda c: F.max(c),
