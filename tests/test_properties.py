@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -68,3 +71,32 @@ def test_raw_lap_distance_equals_a_plain_window(spark, odd):
     diff = joined.where(F.col("g.d").isNull() | F.col("w.d").isNull() | (F.abs(F.col("g.d") - F.col("w.d")) > 1e-6))
     assert got.count() == want.count()
     assert diff.count() == 0
+
+
+def _rank_error(values, q, got):
+    """Distance in ranks between ``got`` and the exact q-quantile (smallest v with >= q*n values <= v)."""
+    values = sorted(values)
+    n = len(values)
+    exact = values[max(0, math.ceil(q * n) - 1)]
+    lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
+    want_lo, want_hi = bisect.bisect_left(values, exact), bisect.bisect_right(values, exact)
+    if lo <= want_hi and want_lo <= hi:
+        return 0, n
+    return min(abs(lo - want_hi), abs(hi - want_lo)), n
+
+
+def test_speed_percentiles_are_within_one_percent_of_rank(spark, sf001):
+    from pitwall.operators.reports import current_sessions
+
+    got = {r["track_id"]: r for r in archive.approx_speed_percentiles_by_track(spark, sf001).collect()}
+    cur = current_sessions(spark.read.parquet(f"{sf001}/sessions.parquet")).select("session_id", "track_id")
+    rows = archive.samples(spark, sf001).where(F.col("Speed_kmh").isNotNull()).join(cur, "session_id")
+    by_track = {}
+    for r in rows.select("track_id", "Speed_kmh").collect():
+        by_track.setdefault(r["track_id"], []).append(r["Speed_kmh"])
+    assert set(got) == set(by_track)
+    for track, values in by_track.items():
+        assert got[track]["n"] == len(values)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            err, n = _rank_error(values, q, got[track][col])
+            assert err <= 0.01 * n
