@@ -70,38 +70,47 @@ def _out(df: DataFrame) -> DataFrame:
 
 
 def dedupe_telemetry(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean sample table: one row per (session_id, seq), NaN as null, copies dropped."""
     return samples(spark, tables)
 
 
 def lap_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lap's sample count and lap time (its largest Time; null if any Time is missing)."""
     return laps.lap_times(telemetry(spark, tables))
 
 
 def lap_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lap's duration, largest minus least Time, for loggers whose clock never resets."""
     return laps.lap_durations(telemetry(spark, tables))
 
 
 def lap_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Each session's lowest and highest lap, distinct laps, and whether it can have a best lap."""
     return laps.lap_bounds(telemetry(spark, tables))
 
 
 def interior_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """Laps that may compete for best lap: out-lap and in-lap excluded, sessions of 3+ laps."""
     return laps.interior_laps(telemetry(spark, tables))
 
 
 def best_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """Each session's best lap and its time; sessions without one give no row."""
     return best(spark, tables)
 
 
 def session_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Every session's status (too few laps, no valid lap, ok), best lap and first clock reset."""
     return laps.session_status(telemetry(spark, tables))
 
 
 def session_lap_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lap with its time, whether it competes, its rank and whether it is the best."""
     return laps.session_lap_table(telemetry(spark, tables))
 
 
 def best_lap_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sample of each session's best lap."""
     return laps.best_lap_samples(telemetry(spark, tables), best(spark, tables)).drop("received_at")
 
 
@@ -111,10 +120,12 @@ def raw_samples(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_on_time_reset(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sample's part: 1 before the session's first fall of Time, 2 from it on."""
     return segments.split_on_time_reset(raw_samples(spark, tables), drop_copies=True)
 
 
 def split_on_every_reset(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sample's segment number, counting every fall of Time (laps from the clock)."""
     return segments.split_on_every_reset(raw_samples(spark, tables), drop_copies=True)
 
 
@@ -133,18 +144,22 @@ def session_preview(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
 
 
 def clock_mode(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each session's Time restarts per lap, keeps counting, mixes or never changes lap."""
     return segments.clock_mode(raw_samples(spark, tables), drop_copies=True)
 
 
 def gps_dropout_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of consecutive samples without a usable GPS fix, in sessions with GPS."""
     return segments.gps_dropout_segments(raw_samples(spark, tables), drop_copies=True)
 
 
 def arrival_order_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session, samples that reached the server after later-logged ones, and the worst delay."""
     return segments.arrival_order_report(raw_samples(spark, tables), drop_copies=True)
 
 
 def telemetry_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session, stored rows, repeated rows and the defects of the distinct samples."""
     return reports.telemetry_quality(telemetry(spark, tables))
 
 
@@ -168,11 +183,13 @@ def _fixes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_segment_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Geodesic metres each raw sample with a fix moved since the lap's previous fix."""
     s = signals.segment_steps(_fixes(spark, tables), ["session_id", "lap_no"], "seq", drop_copies=True)
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "step")
 
 
 def raw_lap_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Running GPS distance along each lap over raw samples with a fix."""
     s = signals.segment_steps(
         _fixes(spark, tables), ["session_id", "lap_no"], "seq", running_name="distance", drop_copies=True
     )
@@ -180,18 +197,21 @@ def raw_lap_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def elapsed_axis(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sample's seconds since its lap's first sample, the axis for laps without GPS."""
     s = with_lap_key(samples(spark, tables).select("session_id", "seq", "Lap", "Time"))
     s = signals.with_elapsed(s, ["session_id", "lap_no"], "seq", name="elapsed")
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "elapsed")
 
 
 def longitudinal_g(spark: SparkSession, tables: str) -> DataFrame:
+    """Longitudinal acceleration in g derived from speed and time, per lap."""
     s = with_lap_key(raw_samples(spark, tables).select("session_id", "seq", "Lap", "Time", "Speed_kmh"))
     s = signals.with_derived_g(s, ["session_id", "lap_no"], "seq", drop_copies=True)
     return s.select("session_id", "seq", F.col("lap_no").alias("Lap"), "derived_g")
 
 
 def resample_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lap in 100 ms buckets anchored at its first time, before filling or distance."""
     raw = with_lap_key(nan_as_null(telemetry(spark, tables)))
     r = signals.resample(raw, ["session_id"], "lap_no", "seq", dedupe=True)
     return _out(r).select("session_id", "Lap", "bucket", "Time", *SIGNALS)
@@ -211,42 +231,50 @@ def _afr_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tc_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Processed lap points where traction control intervened (code 34)."""
     return _out(events.tc_events(processed(spark, tables))).select(
         "session_id", "Lap", "pos", "Time", "Distance", "Latitude", "Longitude"
     )
 
 
 def anti_jerk_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Processed lap points where anti-jerk control acted (code 81)."""
     return _out(events.anti_jerk_events(processed(spark, tables))).select(
         "session_id", "Lap", "pos", "Time", "Distance", "Latitude", "Longitude"
     )
 
 
 def effective_afr(spark: SparkSession, tables: str) -> DataFrame:
+    """Every processed row's air/fuel ratio, from the lambda sensor when the session has one."""
     return _out(_afr_rows(spark, tables)).select("session_id", "Lap", "pos", "afr")
 
 
 def ideal_afr_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Processed lap points whose air/fuel ratio is within 13.0 to 13.9."""
     return _out(events.ideal_afr(_afr_rows(spark, tables))).select(
         "session_id", "Lap", "pos", "afr", "Distance", "Latitude", "Longitude"
     )
 
 
 def lean_side(spark: SparkSession, tables: str) -> DataFrame:
+    """Every processed row leaned right or left, with its side."""
     return _out(events.lean_side(processed(spark, tables))).select("session_id", "Lap", "pos", "side", "Lean_Angle")
 
 
 def peak_lean(spark: SparkSession, tables: str) -> DataFrame:
+    """The deepest right and left lean of every processed lap."""
     p = events.peak_lean(processed(spark, tables), ["session_id", "lap_no"])
     return _out(p).select("session_id", "Lap", "side", "pos", "Lean_Angle", "Distance", "Latitude", "Longitude")
 
 
 def deep_lean(spark: SparkSession, tables: str) -> DataFrame:
+    """Processed lap points within 20 degrees of their lap and side's deepest lean."""
     d = events.deep_lean(processed(spark, tables), ["session_id", "lap_no"])
     return _out(d).select("session_id", "Lap", "pos", "side", "Lean_Angle", "Latitude", "Longitude")
 
 
 def distance_markers(spark: SparkSession, tables: str) -> DataFrame:
+    """Markers about every 200 m along each processed GPS lap, each from the previous marker."""
     p = processed(spark, tables).where("gps")
     m = events.distance_markers(p, ["session_id", "lap_no"])
     return _out(m).select(
@@ -255,24 +283,29 @@ def distance_markers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def channel_means(spark: SparkSession, tables: str) -> DataFrame:
+    """Per processed lap, the mean of each summary channel that had values."""
     return _out(events.channel_means(processed(spark, tables, fill=False), ["session_id", "lap_no"]))
 
 
 def max_deceleration(spark: SparkSession, tables: str) -> DataFrame:
+    """Per processed lap, minus its least longitudinal G."""
     return _out(events.max_deceleration(processed(spark, tables), ["session_id", "lap_no"]))
 
 
 def track_center(spark: SparkSession, tables: str) -> DataFrame:
+    """The mean position of each GPS session's processed track, for centring its map."""
     p = processed(spark, tables).where("gps")
     return events.track_center(p, ["session_id"])
 
 
 def track_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each processed GPS lap's ordered positions, for drawing its line."""
     p = processed(spark, tables).where("gps")
     return _out(events.track_lines(p, ["session_id", "lap_no"]))
 
 
 def lap_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+    """One feature row per processed lap: distance, speed, braking, events, air/fuel, lean peaks."""
     return _out(events.lap_features(_afr_rows(spark, tables), ["session_id", "lap_no"]))
 
 
@@ -280,16 +313,19 @@ def lap_feature_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def best_lap_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """For every comparison request, A's best-lap samples then B's, relabelled and numbered."""
     return compare.best_lap_pairs(
         raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True
     )
 
 
 def labelled_best_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """Each request side's best-lap samples with their side-and-lap label."""
     return compare.labelled_best_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables))
 
 
 def pair_best_lap_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """The best lap times of both sessions of every request and their difference."""
     return compare.pair_best_lap_delta(best(spark, tables), requests(spark, tables))
 
 
@@ -300,10 +336,12 @@ def _split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def comparison_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """The two laps of each comparison after the time-reset split, with display labels."""
     return compare.comparison_laps(_split(spark, tables), requests(spark, tables))
 
 
 def available_panels(spark: SparkSession, tables: str) -> DataFrame:
+    """The chart panels each comparison can draw from the channels its laps carry."""
     return compare.available_panels(_split(spark, tables))
 
 
@@ -313,14 +351,17 @@ def processed_comparisons(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Per request, both laps' channel means and maximum deceleration, side by side."""
     return compare.compare_pairs(processed_comparisons(spark, tables))
 
 
 def comparison_summary_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each comparison as a short plain-text summary."""
     return compare.summary_text(compare_pairs(spark, tables), requests(spark, tables))
 
 
 def coaching_prompts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each comparison summary wrapped in a request for rider, setup and team feedback."""
     return compare.coaching_prompts(comparison_summary_text(spark, tables))
 
 
@@ -333,18 +374,22 @@ def coaching_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def comparison_traces(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart series of both laps of every comparison against lap distance."""
     return compare.comparison_traces(processed_comparisons(spark, tables))
 
 
 def comparison_map_layers(spark: SparkSession, tables: str) -> DataFrame:
+    """Map markers of both laps of every GPS comparison: distance, events, lean."""
     return compare.map_layers(processed_comparisons(spark, tables))
 
 
 def align_pairs_by_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Both laps of each GPS comparison on a shared 10 m grid, with B minus A."""
     return compare.align_by_distance(processed_comparisons(spark, tables))
 
 
 def top_speed_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Per comparison, the ten grid points where lap B loses most speed to lap A."""
     return compare.top_speed_losses(align_pairs_by_distance(spark, tables))
 
 
@@ -352,10 +397,12 @@ def top_speed_losses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest version of each session's metadata."""
     return current(spark, tables)
 
 
 def sessions_enriched(spark: SparkSession, tables: str) -> DataFrame:
+    """Current sessions with bike, rider and track details for reporting."""
     return reports.sessions_enriched(
         current(spark, tables),
         read_table(spark, tables, "bikes"),
@@ -365,24 +412,29 @@ def sessions_enriched(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def track_lap_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Best laps ranked per track, fastest first, with rider and bike."""
     return reports.track_lap_records(best(spark, tables), current(spark, tables))
 
 
 def rider_track_bests(spark: SparkSession, tables: str) -> DataFrame:
+    """Each rider's personal best per track and how many sessions it came from."""
     return reports.rider_track_bests(best(spark, tables), current(spark, tables))
 
 
 def monthly_track_bests(spark: SparkSession, tables: str) -> DataFrame:
+    """The fastest best lap per track and calendar month."""
     return reports.monthly_track_bests(best(spark, tables), current(spark, tables))
 
 
 def approx_lap_time_quantiles_by_track(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 90th percentile of competitive lap times per track (sketch)."""
     return reports.lap_time_quantiles_by_track(
         laps.interior_laps(telemetry(spark, tables)), current(spark, tables)
     )
 
 
 def approx_speed_percentiles_by_track(spark: SparkSession, tables: str) -> DataFrame:
+    """Speed percentiles over all samples at each track (sketch)."""
     return reports.speed_percentiles_by_track(samples(spark, tables), current(spark, tables))
 
 
@@ -390,20 +442,25 @@ def approx_speed_percentiles_by_track(spark: SparkSession, tables: str) -> DataF
 
 
 def convert_logs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every raw export's data lines bound to the 19 canonical channels, as text."""
     return logger.convert(lines(spark, tables))
 
 
 def load_raw_telemetry(spark: SparkSession, tables: str) -> DataFrame:
+    """Converted export text parsed into typed channels."""
     return logger.parse_channels(logger.convert(lines(spark, tables)))
 
 
 def raw_file_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Per raw export, whether it can be converted and compared, and what it lacks."""
     return logger.file_status(lines(spark, tables))
 
 
 def header_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw exports grouped by exact header line, with the channels each header lacks."""
     return logger.header_variants(lines(spark, tables))
 
 
 def converted_file_names(spark: SparkSession, tables: str) -> DataFrame:
+    """The converted file name of every raw export."""
     return logger.converted_file_names(lines(spark, tables))

@@ -210,30 +210,35 @@ def _until_done(query: StreamingQuery) -> None:
 
 
 def run_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the archive's telemetry as a stream to completion; the clean sample table."""
     root = scratch_path(spark, "ingest_telemetry_stream")
     _until_done(start_ingest(table_stream(spark, tables, "telemetry"), root, {"availableNow": True}))
     return ingested_table(spark, root)
 
 
 def run_tc_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the archive's telemetry for traction-control events; one row per distinct event sample."""
     root = scratch_path(spark, "tc_events_stream")
     _until_done(start_tc_events(table_stream(spark, tables, "telemetry"), root, {"availableNow": True}))
     return tc_events_table(spark, root)
 
 
 def run_best_laps(spark: SparkSession, tables: str) -> DataFrame:
+    """Maintain best laps over the archive's telemetry as a stream; the final best-lap table."""
     root = scratch_path(spark, "best_laps_stream")
     _until_done(start_best_laps(table_stream(spark, tables, "telemetry"), root, {"availableNow": True}))
     return best_laps_table(spark, root)
 
 
 def run_convert(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert the archive's logger lines as a stream; the converted rows once all lines arrived."""
     root = scratch_path(spark, "convert_logs_stream")
     _until_done(start_convert(table_stream(spark, tables, "logger_lines"), root, {"availableNow": True}))
     return converted_table(spark, root)
 
 
 def run_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Summarise the archive's comparison requests as a stream against its telemetry."""
     root = scratch_path(spark, "comparison_summaries_stream")
     telemetry = read_table(spark, tables, "telemetry")
     _until_done(start_summaries(table_stream(spark, tables, "compare_requests"), telemetry, root, {"availableNow": True}))
