@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 
 from pitwall.session import run_id
 
-LOG_SCHEMA = "run string, committed_at timestamp"
+LOG_SCHEMA = "run string, committed_at timestamp, base boolean"
 
 
-def append_run(df: DataFrame, root: str, run: str | None = None) -> str:
+def append_run(df: DataFrame, root: str, run: str | None = None, base: bool = False) -> str:
     """Write ``df`` as a new run and log it; returns the run id.
 
     Run ids are text that sorts in run order and is never all digits (a
-    folder name of digits would be read back as a number).
+    folder name of digits would be read back as a number).  A ``base`` run
+    holds the whole current view; readers ignore every run before it.
     """
     run = run or run_id()
     root = root.rstrip("/")
     df.write.mode("overwrite").parquet(f"{root}/data/run={run}")
     spark = df.sparkSession
-    log = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log = spark.createDataFrame([(run, now, base)], LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{root}/log")
     return run
 
@@ -46,8 +48,11 @@ def committed_rows(spark: SparkSession, root: str) -> DataFrame:
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data/run=*").withColumn(
         "run", F.col("run").cast("string")
     )
-    runs = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").select("run")
-    return data.join(runs, "run", "left_semi")
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+    # The newest base run id is one value of the small commit log.
+    since = log.where(F.col("base")).agg(F.max("run")).first()[0]
+    runs = log if since is None else log.where(F.col("run") >= since)
+    return data.join(runs.select("run"), "run", "left_semi")
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
@@ -90,3 +95,14 @@ def snapshot_before(spark: SparkSession, root: str, run: str) -> DataFrame | Non
     prior = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").where(F.col("run") < run)
     newest = prior.agg(F.max("run").alias("run"))
     return committed_rows(spark, root).join(newest, "run", "left_semi").drop("run")
+
+
+def compact(spark: SparkSession, root: str, view: DataFrame) -> str:
+    """Write ``view`` (the store's current content) as a base run; later reads skip older runs.
+
+    The base run's id sorts just after the newest logged run, so runs logged
+    later still apply on top of it.  Older runs stay on disk untouched.
+    """
+    root = root.rstrip("/")
+    newest = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").agg(F.max("run")).first()[0]
+    return append_run(view, root, run=f"{newest}-base", base=True)

@@ -90,6 +90,11 @@ def start_tc_events(stream: DataFrame, root: str, trigger: dict | None = None) -
     return _start(events, root, handle, trigger, f"tc_{abs(hash(root))}")
 
 
+def compact_ingest(spark: SparkSession, root: str) -> str:
+    """Rewrite the ingested samples as one base run, so reads skip the per-batch runs before it."""
+    return store.compact(spark, f"{root}/samples", ingested_table(spark, root))
+
+
 def tc_events_table(spark: SparkSession, root: str) -> DataFrame:
     rows = store.committed_rows(spark, f"{root}/events").drop("run")
     return rows.dropDuplicates(["session_id", "seq"]).select(*TC_COLUMNS)

@@ -85,3 +85,17 @@ def test_summaries_stream_skips_repeated_requests(spark, sf0001):
     got = jobs.summaries_table(spark, root)
     assert rows(got) == rows(want)
     assert compare.distinct_requests(req).count() >= got.count()
+
+
+def test_compaction_keeps_the_view_and_later_batches(spark, sf0001):
+    t, first, second = telemetry_chunks(spark, sf0001)
+    landing, root = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="compact-")
+    land(t, landing, "telemetry", first)
+    drain(jobs.start_ingest, jobs.table_stream(spark, landing, "telemetry", 1), root)
+    before = rows(jobs.ingested_table(spark, root).drop("received_at"))
+    jobs.compact_ingest(spark, root)
+    assert rows(jobs.ingested_table(spark, root).drop("received_at")) == before
+    land(t, landing, "telemetry", second)
+    drain(jobs.start_ingest, jobs.table_stream(spark, landing, "telemetry", 1), root)
+    want = archive.samples(spark, sf0001).drop("received_at")
+    assert rows(jobs.ingested_table(spark, root).drop("received_at")) == rows(want)
