@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import backoff, passages
+from pitwall.llm import backoff, neardup, passages
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,3 +27,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: log10 probability under a bigram model, beside that under word counts alone."""
     return backoff.score_texts(documents(spark, tables), held_out())
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its group of near-duplicates at 0.8 similarity of 4-word shingles."""
+    return neardup.link_near_duplicates(documents(spark, tables), shingle_words=4)

@@ -7,11 +7,13 @@ keeps the Python side of a task at a few nanoseconds per byte.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -19,6 +21,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Odd multipliers for hashing modulo 2**64.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xC2B2AE3D27D4EB4F)
+INVERSE = np.uint64(pow(int(STEP), -1, 2**64))  # of STEP
 
 #: Words longer than this are hashed one by one.
 LONG_WORD = 512
@@ -108,4 +111,12 @@ def runs(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray,
     return mix((sums[start + size] - sums[start]) * back[start]), start
 
 
-INVERSE = np.uint64(pow(int(STEP), -1, 2**64))
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``most`` bytes of text, or one longer text."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(size) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
