@@ -21,6 +21,8 @@ MANTISSA = 10
 MARGIN = 0.2
 #: Band partners that each text is first confirmed against, the likeliest first.
 PARTNERS = 3
+#: Shingles on either side of a block of comparisons.
+BLOCK = 1 << 20
 
 
 def shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +124,67 @@ def estimate(a: str, b: str) -> Column:
     return (same - chance) / (1 - chance)
 
 
+def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (one, other) between components that meet in a band: every such pair of texts is compared.
+
+    A band's texts outside its largest component are looked up among all texts
+    of the band.  Bands with the same largest component share one family, so
+    a text is sent once per family, not once per band.  Families are compared
+    in blocks of bounded size, and a block returns links between components,
+    not pairs of texts.
+    """
+    sizes = placed.select("id", "component").distinct().groupBy("component").agg(F.count("*").alias("size"))
+    bands = placed.select("band", "component").distinct().join(sizes, "component").groupBy("band").agg(
+        F.count("*").alias("components"), F.max_by("component", "size").alias("family"))
+    family = materialize(
+        placed.join(bands.where("components > 1"), "band")
+        .select("family", "id", "component").distinct()
+        .join(sets.select("id", F.size("shingles").alias("n")), "id"),
+        "near-duplicates/families",
+    )
+    asks = F.col("component") != F.col("family")
+    blocks = family.groupBy("family").agg(
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("there"),
+        F.ceil(F.sum(F.when(asks, F.col("n")).otherwise(0)) / BLOCK).cast("int").alias("asking"),
+    ).where("asking > 0")
+    rows = family.join(blocks, "family")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    there = rows.select("family", "id", "component", own("there").alias("x"), every("asking").alias("y"),
+                        F.lit(False).alias("asks"))
+    asking = rows.where(asks).select("family", "id", "component", every("there").alias("x"),
+                                     own("asking").alias("y"), F.lit(True).alias("asks"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        role = table["asks"].to_numpy()
+        sides = []
+        for side in (table.filter(pa.array(~role)), table.filter(pa.array(role))):
+            values = [np.asarray(x.values) for x in side["shingles"]]
+            sides.append((values, np.array([len(x) for x in values], dtype=np.int64), side["component"].to_pylist()))
+        (others, m, other_parts), (texts, _, parts) = sides
+        links = set()
+        if others and texts:
+            known, code = np.unique(np.concatenate(others), return_inverse=True)
+            starts = np.concatenate([[0], np.cumsum(m)[:-1]])
+            for text, part in zip(texts, parts, strict=True):
+                has = np.zeros(len(known), dtype=np.int32)
+                at = np.minimum(np.searchsorted(known, text), len(known) - 1)
+                has[at[known[at] == text]] = 1
+                common = np.add.reduceat(has[code], starts)
+                for i in np.flatnonzero(common * 100 >= (len(text) + m - common) * percent):
+                    if other_parts[i] != part:
+                        links.add((part, other_parts[i]))
+        kind = table.schema.field("component").type
+        return pa.table({name: pa.array([link[i] for link in links], kind) for i, name in enumerate(("one", "other"))})
+
+    kind = placed.schema["id"].dataType.simpleString()
+    return (
+        there.union(asking).join(sets, "id")
+        .select("family", "x", "y", "asks", "component", "shingles")
+        .groupBy("family", "x", "y").applyInArrow(compare, f"one {kind}, other {kind}")
+    )
+
+
 def link_near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -197,31 +260,10 @@ def link_near_duplicates(
     )
     linked = components(confirmed(first), "near-duplicates")
 
-    # Band groups that still span several components: all but the most frequent component's
-    # members meet the whole group.
     placed = members.join(linked, "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_groups = materialize(placed.join(mixed.select("band"), "band", "left_semi"), "near-duplicates/open")
-    sizes = open_groups.groupBy("band", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("band").agg(F.max_by("component", "size").alias("main"))
-    few = open_groups.join(main, "band").where("component != main")
-    across = (
-        few.select("band", F.col("id").alias("one"), F.col("component").alias("from"))
-        .join(open_groups.select("band", F.col("id").alias("other"), "component"), "band")
-        .where("from != component")
-        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        .distinct()
-    )
-    late = confirmed(likely(across).select("one", "other"))
-    roots = linked.select(F.col("id"), F.col("component"))
-    merged = components(
-        late.join(roots.select(F.col("id").alias("one"), F.col("component").alias("p")), "one", "left")
-        .join(roots.select(F.col("id").alias("other"), F.col("component").alias("q")), "other", "left")
-        .select(F.coalesce("p", "one").alias("one"), F.coalesce("q", "other").alias("other"))
-        .where("one != other"),
-        "near-duplicates",
-    )
+    late = _links_across(placed, sets, percent)
+    merged = components(late, "near-duplicates")
     final = (
         reps.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("root"))
         .join(merged.select(F.col("id").alias("root"), F.col("component").alias("to")), "root", "left")
