@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import backoff, neardup, passages
+from pitwall.llm import backoff, neardup, passages, rules, templates
+from pitwall.session import materialize
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,3 +33,25 @@ def language_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its group of near-duplicates at 0.8 similarity of 4-word shingles."""
     return neardup.link_near_duplicates(documents(spark, tables), shingle_words=4)
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its statistics, whether it fails the fixed base rules, and the learned verdict."""
+    measured = materialize(
+        rules.with_statistics(documents(spark, tables).select("doc_id", "text")).select("doc_id", "statistics.*"),
+        "quality/statistics",
+    )
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
+    learned = rules.learn(measured.join(labels, "doc_id"), F.col("quality") == 0)
+    failed = rules.too_little_text()
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rules.verdict(learned)).alias("kept"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the benchmark items it contains, with their word positions."""
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    found = templates.find_leaks(documents(spark, tables).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", (F.size("leaks") > 0).alias("leaked"), "leaks")

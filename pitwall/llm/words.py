@@ -38,12 +38,24 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """``first[d]`` to ``first[d + 1]`` are the words of text ``d``; ``start`` and ``end`` are byte positions in ``data``."""
+    """Words ``first[d]`` to ``first[d + 1]`` belong to text ``d``, whose bytes are ``at[d]`` to ``at[d + 1]`` of
+    ``data``; ``start`` and ``end`` are each word's byte positions."""
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    at: np.ndarray
+
+    def bytes_marked(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each text's bytes are marked."""
+        total = np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])
+        return total[self.at[1:]] - total[self.at[:-1]]
+
+    def words_marked(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each text's words are marked."""
+        total = np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])
+        return total[self.first[1:]] - total[self.first[:-1]]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every process."""
@@ -73,7 +85,8 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None:
         none = np.zeros(0, dtype=np.int64)
-        return Words(none.astype(np.uint8), none, none, np.zeros(len(texts) + 1, dtype=np.int64))
+        zeros = np.zeros(len(texts) + 1, dtype=np.int64)
+        return Words(none.astype(np.uint8), none, none, zeros, zeros)
     at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]]
     at = at - at[0]
@@ -87,7 +100,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     closes[at[at > 0] - 1] = True
     start = np.flatnonzero(~space & opens)
     end = np.flatnonzero(~space & closes) + 1
-    return Words(data, start, end, np.searchsorted(start, at))
+    return Words(data, start, end, np.searchsorted(start, at), at)
 
 
 def runs(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
