@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import backoff, neardup, passages, rules, templates
+from pitwall.llm import backoff, credentials, disclosure, kdshards, mixture, neardup, passages, rules, templates
+from pitwall.llm.ranks import numbered
 from pitwall.session import materialize
 
 
@@ -55,3 +56,49 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     found = templates.find_leaks(documents(spark, tables).select("doc_id", "text"), benchmark)
     return found.select("doc_id", (F.size("leaks") > 0).alias("leaked"), "leaks")
+
+
+#: Weights that sources take in turn, and the share of all words that the mix holds.
+WEIGHTS, SHARE = [5, 2, 1], 1.5
+SHARDS = 24
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its source's size and target in words, and the words that the mix takes of it."""
+    sized = materialize(
+        mixture.with_size(documents(spark, tables).select("doc_id", "source", "text")).select("doc_id", "source", "size"),
+        "mixture/documents",
+    )
+    mixed = mixture.mix(sized, WEIGHTS, SHARE)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+
+
+def with_coordinates(docs: DataFrame) -> DataFrame:
+    """Documents with ``x``, their place by source, language and length, and ``size``, their bytes with 8 for the id."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    place = [kdshards.text_order("source"), kdshards.text_order("lang"), F.log2(size)]
+    return docs.withColumns({"x": kdshards.coordinates(docs, place, "doc_id", "text"), "size": size})
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its shard of 24 with near-equal bytes, and its place in the shard."""
+    rows = materialize(
+        with_coordinates(documents(spark, tables)).select(
+            "doc_id", "size", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"), "x"),
+        "shards/metadata",
+    )
+    tree = kdshards.plan_shards(rows, 3, SHARDS)
+    placed = rows.withColumns({"shard": kdshards.shard_expression(tree), "order": F.xxhash64("doc_id", "text_crc32")})
+    return numbered(placed.drop("x"), ["shard"], "order", "slot", rows.count()).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: emails, addresses, cards and phone numbers, and the terms that give them away."""
+    return disclosure.find_personal_data(documents(spark, tables)).drop("found")
+
+
+def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: assigned secrets, access ids and hex keys, and weak credentials confirmed by their other parts."""
+    return credentials.find_secrets(documents(spark, tables)).drop("found")
