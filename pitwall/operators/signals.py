@@ -10,6 +10,7 @@ The same functions serve comparison requests, whose keys replace the session.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,16 +81,13 @@ def resample_from_starts(
     )
     if dedupe:
         rows = rows.repartition(*group, "bucket").dropDuplicates([*group, "bucket", order])
-    # "Last" and "first" order rows by (Time, order).  Both are packed into one
-    # long key (offset of Time within its bucket, then the row position) so
-    # Spark keeps a hash aggregate; a struct key would force a sort-based one.
-    offset_bits = int(every_ns).bit_length()
-    order_bits = 62 - offset_bits
+    # "Last" and "first" order rows by (Time, order).  Both go into one decimal
+    # (offset of Time within its bucket, then the row position), which holds any
+    # position and keeps a hash aggregate; a struct key would force a sort-based one.
     offset = F.col("_ns") - F.col("_ns0") - F.col("bucket") * every_ns
-    key = F.when(
-        F.col(order).between(0, (1 << order_bits) - 1),
-        F.shiftleft(offset, order_bits) + F.col(order),
-    ).otherwise(F.raise_error(F.lit(f"{order} outside 0..2^{order_bits} cannot be ordered for resampling")))
+    key = (
+        offset.cast("decimal(17,0)") * F.lit(Decimal(1 << 64)).cast("decimal(20,0)") + F.col(order).cast("decimal(20,0)")
+    ).cast("decimal(38,0)")
     rows = rows.withColumn("_key", key)
     when_present = {c: F.when(F.col(c).isNotNull(), F.col("_key")) for c in signals}
     make = {
