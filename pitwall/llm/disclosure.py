@@ -85,16 +85,17 @@ def revealing_terms(texts: DataFrame, contexts: DataFrame) -> DataFrame:
         .where(F.col("together") >= SUPPORT),
         "disclosure/terms",
     )
-    candidates = materialize(joint.select("term").distinct(), "disclosure/candidates")
-    held = materialize(
-        texts.select("id", "version", words(F.lower("text")).alias("term")).join(candidates, "term", "left_semi"),
-        "disclosure/texts",
-    )
+    known = texts.select(words(F.lower("text")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     n = F.lit(float(max(1, contexts.count())))
-    shown = joint.join(held.groupBy("term").agg(F.count("*").alias("texts")), "term").where(
-        F.log(F.col("together") * n / (F.col("texts") * F.col("contexts"))) >= THRESHOLD * F.log(n / F.col("contexts"))
-    ).select("term").distinct()
-    return held.join(shown, "term").groupBy("id", "version").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    shown = materialize(
+        joint.join(known, "term").where(
+            F.log(F.col("together") * n / (F.col("texts") * F.col("contexts")))
+            >= THRESHOLD * F.log(n / F.col("contexts"))
+        ).select("term").distinct(),
+        "disclosure/shown",
+    )
+    held = texts.select("id", "version", words(F.lower("text")).alias("term")).join(shown, "term", "left_semi")
+    return held.groupBy("id", "version").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
