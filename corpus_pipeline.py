@@ -59,8 +59,9 @@ def shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Add the shard of each document; shards are near equal in bytes."""
     placed = with_coordinates(docs.select("doc_id", "text", "source", "lang"))
     tree = kdshards.plan_shards(materialize(placed.select("x", "size"), "pipeline/metadata"), 3, SHARDS)
-    shard = kdshards.shard_expression(tree)
-    return with_coordinates(docs).withColumn("shard", shard).select(*docs.columns, "shard")
+    others = [c for c in docs.columns if c != "shard"]
+    row = docs.select(F.struct(*others).alias("row"), "doc_id", "text", "source", "lang")
+    return with_coordinates(row).select("row.*", kdshards.shard_expression(tree).alias("shard"))
 
 
 STAGES = [
