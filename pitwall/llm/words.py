@@ -124,7 +124,7 @@ def runs(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray,
     return mix((sums[start + size] - sums[start]) * back[start]), start
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most`` bytes of text, or one longer text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
