@@ -81,9 +81,17 @@ def session_bounds(laps: DataFrame) -> DataFrame:
 
 
 def with_interior(laps: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
-    """Add session bounds and ``interior``: the lap may compete for best lap."""
-    b = session_bounds(laps)
-    return laps.join(b, "session_id").withColumn(
+    """Add session bounds and ``interior``: the lap may compete for best lap.
+
+    The bounds come from a window over the lap table (one row per lap), so the
+    samples behind it are read once.
+    """
+    session = Window.partitionBy("session_id")
+    return laps.withColumns({
+        "first_lap": F.min("lap_no").over(session),
+        "last_lap": F.max("lap_no").over(session),
+        "n_laps": F.count(F.lit(1)).over(session).cast("int"),
+    }).withColumn(
         "interior",
         (F.col("n_laps") >= min_laps)
         & (F.col("lap_no") > F.col("first_lap"))
@@ -114,6 +122,18 @@ def best_laps_of(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
     return best_laps(lap_extremes(telemetry), min_laps)
 
 
+def best_laps_by_duration(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFrame:
+    """Each session's lap with the least duration: best_lap, duration, n_laps.
+
+    A duration is the lap's largest minus its least Time, compared in whole
+    milliseconds, so it does not matter whether the clock restarts at each lap.
+    """
+    ms = F.round(F.col("max_time") * 1000).cast("long") - F.round(F.col("min_time") * 1000).cast("long")
+    laps = with_interior(lap_extremes(telemetry), min_laps).where(F.col("interior") & ~F.col("has_null_time"))
+    best = laps.groupBy("session_id", "n_laps").agg(F.min(F.struct(ms.alias("ms"), "lap_no")).alias("b"))
+    return best.select("session_id", F.col("b.lap_no").alias("best_lap"), (F.col("b.ms") / 1000).alias("duration"), "n_laps")
+
+
 def lap_times(telemetry: DataFrame) -> DataFrame:
     laps = lap_stats(telemetry)
     return laps.select(

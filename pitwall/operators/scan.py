@@ -113,12 +113,19 @@ def ordered_scan(
     )
 
     # One row per non-empty block: its first row (flagged by the local window),
-    # its last values and its totals.  Only scalar aggregates run over the
-    # rows, so Spark keeps hash aggregation.
+    # its last values and its last running values.  A block's total is that last
+    # running value, never a second sum in another order, so a running sum of
+    # steps >= 0 cannot lose a rounding error at a block's border.  Only scalar
+    # aggregates run over the rows, so Spark keeps hash aggregation.
     last_of = F.min_by if descending else F.max_by
+
+    def through(r: Running) -> Column:
+        so_far = F.col(f"_scan_lr_{r.name}")
+        return so_far if r.inclusive else _merge(r.agg, so_far, F.col(f"_scan_v_{r.name}"))
+
     totals = d.groupBy(*keys, blk).agg(
         *[last_of(F.col(c), F.col(order)).alias(f"_scan_last_{c}") for c in previous],
-        *[_AGGS[r.agg](f"_scan_v_{r.name}").alias(f"_scan_rest_{r.name}") for r in running],
+        *[last_of(through(r), F.col(order)).alias(f"_scan_rest_{r.name}") for r in running],
     )
     firsts = d.where(F.col("_scan_first")).select(
         *keys, blk, *[F.col(c).alias(f"_scan_row_{c}") for c in cols if c not in keys]
@@ -162,8 +169,9 @@ def ordered_scan(
     for r in running:
         carried, fv, lr = F.col(f"_scan_cr_{r.name}"), F.col(f"_scan_fv_{r.name}"), F.col(f"_scan_lr_{r.name}")
         if r.inclusive:
-            value = F.when(is_first, _merge(r.agg, carried, fv)).otherwise(_merge(r.agg, carried, fv, lr))
+            value = F.when(is_first, _merge(r.agg, carried, fv)).otherwise(
+                _merge(r.agg, carried, _merge(r.agg, fv, lr)))
         else:
-            value = F.when(is_first, carried).otherwise(_merge(r.agg, carried, fv, lr))
+            value = F.when(is_first, carried).otherwise(_merge(r.agg, carried, _merge(r.agg, fv, lr)))
         out.append(value.alias(r.name))
     return joined.select(*out)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS, TC_CODE
 from pitwall.functions.geo import has_fix
-from pitwall.operators import coaching, compare, events, laps, reports, segments, signals
+from pitwall.operators import coaching, compare, events, laps, reports, sectors, segments, signals
 from pitwall.session import materialize
 from pitwall.sources import logger
 from pitwall.sources.tables import clean_samples, nan_as_null, read_table, with_lap_key
@@ -99,6 +99,16 @@ def best_laps(spark: SparkSession, tables: str) -> DataFrame:
     return best(spark, tables)
 
 
+def best_laps_by_duration(spark: SparkSession, tables: str) -> DataFrame:
+    """Each session's fastest lap by duration, also where the clock never restarts."""
+    return laps.best_laps_by_duration(telemetry(spark, tables))
+
+
+def sector_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lap's time over each 200 m sector."""
+    return sectors.sector_times(telemetry(spark, tables))
+
+
 def session_status(spark: SparkSession, tables: str) -> DataFrame:
     """Every session's status (too few laps, no valid lap, ok), best lap and first clock reset."""
     return laps.session_status(telemetry(spark, tables))
@@ -329,6 +339,11 @@ def pair_best_lap_delta(spark: SparkSession, tables: str) -> DataFrame:
     return compare.pair_best_lap_delta(best(spark, tables), requests(spark, tables))
 
 
+def lap_time_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """Per request: the time lap B has lost against lap A, every 10 m along the lap."""
+    return sectors.lap_time_delta(telemetry(spark, tables), best(spark, tables), requests(spark, tables))
+
+
 def _split(spark: SparkSession, tables: str) -> DataFrame:
     """Combined best laps split into lap 1 and 2, written once for the comparison jobs."""
     rows = compare.combined_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True)

@@ -4,8 +4,8 @@ Each run writes its rows to ``<root>/data/run=<id>/`` and, only after that
 write has committed, appends one row to ``<root>/log``.  Readers take data
 from logged runs only, so a run interrupted half-way is invisible and every
 key is served either wholly from its old run or wholly from its new one.
-Writing a run again under the same id overwrites it, so a retried run never
-doubles rows.
+A run that is logged already is left as it is, so a replayed batch neither
+doubles rows nor hides them from readers while it runs.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ def append_run(df: DataFrame, root: str, run: str | None = None, base: bool = Fa
     """
     run = run or run_id()
     root = root.rstrip("/")
+    if is_logged(df.sparkSession, root, run):
+        return run
     df.write.mode("overwrite").parquet(f"{root}/data/run={run}")
     spark = df.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -73,11 +75,18 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return committed_rows(spark, root).join(newest, "run", "left_semi").drop("run")
 
 
-def _has_log(spark: SparkSession, root: str) -> bool:
+def has_log(spark: SparkSession, root: str) -> bool:
+    """Whether any run was ever committed to the store."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/log")
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_logged(spark: SparkSession, root: str, run: str) -> bool:
+    """Whether the run was written and committed before."""
+    return has_log(spark, root) and not spark.read.schema(LOG_SCHEMA).parquet(
+        f"{root.rstrip('/')}/log").where(F.col("run") == run).isEmpty()
+
+
 def runs_up_to(spark: SparkSession, root: str, run: str) -> DataFrame:
     """Rows of every logged run whose id is at most ``run`` (batch ids order as text)."""
     return committed_rows(spark, root).where(F.col("run") <= run).drop("run")
@@ -89,7 +98,7 @@ def snapshot_before(spark: SparkSession, root: str, run: str) -> DataFrame | Non
     A replayed batch reads the same snapshot as its first attempt, because
     its own run is never before itself.
     """
-    if not _has_log(spark, root):
+    if not has_log(spark, root):
         return None
     root = root.rstrip("/")
     prior = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").where(F.col("run") < run)

@@ -49,10 +49,11 @@ def test_write_converted_files(spark):
         "up/a.csv": export("Lap,Time,Ne", ["1,0.1,9000", "1,0.2", ""]),
         "up/x/b.v2.csv": export("Time,Lap", ["5,2"]),
         "up/short.csv": ["only", "five", "lines", "in", "file"],
+        "up/bare.csv": export("Time,Lap", []),
     })
     written, short = exports.convert_logs_to_files(spark, lines, out)
     report = {r["target"]: r["n_rows"] for r in written.collect()}
-    assert report == {"up/a_converted.csv": 3, "up/x/b.v2_converted.csv": 1}
+    assert report == {"up/a_converted.csv": 3, "up/x/b.v2_converted.csv": 1, "up/bare_converted.csv": 0}
     assert [r["source_file"] for r in short.collect()] == ["up/short.csv"]
     with open(os.path.join(out, "up/a_converted.csv"), "rb") as f:
         raw = f.read()
@@ -66,7 +67,9 @@ def test_write_converted_files(spark):
     # a rerun replaces the files whole and leaves nothing else behind
     exports.convert_logs_to_files(spark, lines, out)[0].collect()
     names = sorted(os.path.relpath(os.path.join(d, n), out) for d, _, ns in os.walk(out) for n in ns)
-    assert names == ["up/a_converted.csv", "up/x/b.v2_converted.csv"]
+    assert names == ["up/a_converted.csv", "up/bare_converted.csv", "up/x/b.v2_converted.csv"]
+    with open(os.path.join(out, "up/bare_converted.csv"), encoding="utf-8-sig", newline="") as f:
+        assert f.read() == ",".join(CANONICAL) + "\r\n"
 
 
 def test_write_combined_best_laps(spark):
@@ -81,6 +84,7 @@ def test_write_combined_best_laps(spark):
         raw = f.read()
     assert raw.startswith(b"\xef\xbb\xbf") and not raw.endswith(b"\r\n")
     body = raw.decode("utf-8-sig").split("\r\n")
+    assert body[0] == ",".join(CANONICAL)
     assert len(body) == 5 and [r.split(",")[1] for r in body[1:]] == ["A-3", "A-3", "B-5", "B-5"]
 
 
@@ -101,6 +105,21 @@ def test_converted_store_replaces_a_file_on_rerun(spark):
     assert got == [("a.csv", 8, 7.0), ("b.csv", 8, 9.0)]
 
 
+def test_converted_store_drops_rows_of_a_file_that_became_empty(spark):
+    root = tempfile.mkdtemp(prefix="pitwall-store-")
+    exports.upsert_converted(lines_df(spark, {"a.csv": export("Time,Lap", ["1,1"]), "b.csv": export("Time,Lap", ["2,1"])}), root)
+    exports.upsert_converted(lines_df(spark, {"a.csv": export("Time,Lap", [])}), root)
+    assert [r["source_file"] for r in exports.converted_store(spark, root).collect()] == ["b.csv"]
+
+
+def test_a_replayed_run_leaves_the_logged_one(spark):
+    root = tempfile.mkdtemp(prefix="pitwall-replay-")
+    for _ in range(2):
+        store.append_run(spark.range(3), root, "batch-0")
+    assert store.committed_rows(spark, root).count() == 3
+    assert spark.read.parquet(os.path.join(root, "log")).count() == 1
+
+
 def test_current_session_store(spark, sf0001):
     root = tempfile.mkdtemp(prefix="pitwall-sessions-")
     sessions = spark.read.parquet(f"{sf0001}/sessions.parquet")
