@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from pitwall.functions.geo import valid_latitude
 from pitwall.functions.numbers import strip_space
+from pitwall.session import materialize
 
 # Allowed rank error of approximate quantiles is 1% of n; this accuracy keeps
 # the sketch's error at 1/10000 of n.
@@ -54,12 +55,24 @@ def sessions_enriched(current: DataFrame, bikes: DataFrame, riders: DataFrame, t
 
 
 def track_lap_records(best: DataFrame, current: DataFrame) -> DataFrame:
-    """Best laps ranked per track by lap time, ties to the lower session_id."""
-    rows = best.join(current.select("session_id", "track_id", "rider_id", "bike_id"), "session_id")
-    w = Window.partitionBy("track_id").orderBy("lap_time", "session_id")
-    return rows.select(
+    """Best laps ranked per track by lap time, ties to the lower session_id.
+
+    Laps are ranked within hundredths of a second, then moved up by the number of
+    faster laps, so no task sorts a whole track.  The best laps are written first,
+    as they are read twice.
+    """
+    rows = materialize(
+        best.join(current.select("session_id", "track_id", "rider_id", "bike_id"), "session_id")
+        .withColumn("step", F.floor(F.col("lap_time") * 100)),
+        "track_lap_records",
+    )
+    step = ["track_id", "step"]
+    faster = Window.partitionBy("track_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = rows.groupBy(*step).agg(F.count("*").alias("n")).select(*step, F.coalesce(F.sum("n").over(faster), F.lit(0)).alias("ahead"))
+    own = F.row_number().over(Window.partitionBy(*step).orderBy("lap_time", "session_id"))
+    return rows.withColumn("own", own).join(ahead, step).select(
         "track_id", "session_id", "rider_id", "bike_id", "best_lap", "lap_time",
-        F.row_number().over(w).cast("int").alias("rank"),
+        (F.col("own") + F.col("ahead")).cast("int").alias("rank"),
     )
 
 

@@ -8,11 +8,15 @@ gives the marks it passes, and no task needs a whole lap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.channels import ANTI_JERK_CODE, TC_CODE
 from pitwall.functions.geo import has_fix
 from pitwall.operators.compare import distinct_requests
+from pitwall.operators.laps import best_laps_by_duration, lap_extremes, with_interior
 from pitwall.operators.scan import ordered_scan
 from pitwall.operators.signals import resample_from_starts, segment_steps
 from pitwall.session import materialize
@@ -23,19 +27,27 @@ GRID_M = 10.0
 LAP = ["session_id", "lap_no"]
 
 
-def lap_points(telemetry: DataFrame, name: str) -> DataFrame:
-    """Points of every lap, written once: session_id, lap_no, bucket, t (mean Time of its fixes), distance.
+def lap_points(telemetry: DataFrame, name: str, codes: Sequence[str] = ()) -> DataFrame:
+    """Points of every lap, written once: session_id, lap_no, bucket, t (mean Time of its fixes), distance, ``codes``.
 
     Stored copies of a sample count once.  Buckets start at the lap's least Time,
-    with or without a fix.
+    with or without a fix.  A column in ``codes`` has the bucket's largest value,
+    also from samples without a fix.
     """
-    rows = with_lap_key(nan_as_null(telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude")))
+    rows = with_lap_key(nan_as_null(
+        telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", *codes)))
     starts = rows.groupBy(*LAP).agg(F.min("Time").alias("_t0"))
-    fixes = rows.where(has_fix(F.col("Latitude"), F.col("Longitude"))).withColumn("t", F.col("Time")).join(starts, LAP)
+    fix = has_fix(F.col("Latitude"), F.col("Longitude"))
+    useful = fix
+    for code in codes:
+        useful = useful | F.col(code).isNotNull()
+    places = {"t": "Time", "Latitude": "Latitude", "Longitude": "Longitude"}
+    fixes = rows.where(useful).withColumns({to: F.when(fix, F.col(c)) for to, c in places.items()}).join(starts, LAP)
     points = resample_from_starts(
-        fixes, ["session_id"], "lap_no", "seq", signals=["t", "Latitude", "Longitude"], dedupe=True, rules={})
-    along = segment_steps(materialize(points, f"{name}/points"), LAP, "bucket", running_name="distance")
-    return materialize(along.select(*LAP, "bucket", "t", "distance"), f"{name}/distances")
+        fixes, ["session_id"], "lap_no", "seq", signals=[*places, *codes], dedupe=True, rules=dict.fromkeys(codes, "max"))
+    points = materialize(points.where("t is not null"), f"{name}/points")
+    along = segment_steps(points, LAP, "bucket", running_name="distance")
+    return materialize(along.select(*LAP, "bucket", "t", "distance", *codes), f"{name}/distances")
 
 
 def passed_marks(points: DataFrame, every: float) -> DataFrame:
@@ -78,6 +90,50 @@ def sector_times(telemetry: DataFrame, length: float = SECTOR_M) -> DataFrame:
     )
 
 
+def sector_losses(telemetry: DataFrame, length: float = SECTOR_M) -> DataFrame:
+    """Where each session's fastest lap lost time: session_id, sector, best_lap, best_lap_s, fastest_lap, fastest_s, loss.
+
+    Every whole sector of the lap of least duration is set against the session's
+    fastest time there.  Only laps between out-lap and in-lap count, and only those
+    that begin with a GPS fix, since a late first fix shifts the sectors.
+    """
+    rows = with_lap_key(nan_as_null(telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude")))
+    fix = has_fix(F.col("Latitude"), F.col("Longitude"))
+    begun = rows.where("Time is not null").groupBy(*LAP).agg(F.min_by(fix, F.struct("Time", "seq")).alias("fix")).where("fix")
+    counting = with_interior(lap_extremes(telemetry)).where("interior").join(begun, LAP).select(
+        "session_id", F.col("lap_no").alias("Lap"))
+    lap = ["session_id", "Lap"]
+    whole = sector_times(telemetry, length).withColumn("_last", F.max("sector").over(Window.partitionBy(*lap))).where(
+        "sector < _last")
+    times = materialize(whole.join(counting, lap).select(*lap, "sector", "sector_time"), "sector_losses/times")
+    fastest = times.groupBy("session_id", "sector").agg(F.min(F.struct("sector_time", "Lap")).alias("f"))
+    best = best_laps_by_duration(telemetry).select("session_id", F.col("best_lap").alias("Lap"))
+    return times.join(best, lap).join(fastest, ["session_id", "sector"]).select(
+        "session_id", "sector", F.col("Lap").alias("best_lap"), F.col("sector_time").alias("best_lap_s"),
+        F.col("f.Lap").alias("fastest_lap"), F.col("f.sector_time").alias("fastest_s"),
+        (F.col("sector_time") - F.col("f.sector_time")).alias("loss"))
+
+
+def tc_hotspots(telemetry: DataFrame, current: DataFrame, length: float = SECTOR_M) -> DataFrame:
+    """How often traction control and anti-jerk control act in each sector of each track.
+
+    One row per track and sector ridden between out-lap and in-lap: n_laps, n_points,
+    tc_points, antijerk_points and tc_share.  Points are reduced to one row per lap
+    and sector first, so a busy track sends little to its own task.
+    """
+    points = lap_points(telemetry, "tc_hotspots", ["TC_Intervention"])
+    racing = with_interior(lap_extremes(telemetry)).where("interior").select(*LAP)
+    acts = lambda code: F.count(F.when(F.col("TC_Intervention") == code, 1))
+    per_lap = points.join(racing, LAP).groupBy(*LAP, (F.floor(F.col("distance") / length) + 1).cast("int").alias("sector")).agg(
+        F.count("*").alias("n_points"), acts(TC_CODE).alias("tc_points"), acts(ANTI_JERK_CODE).alias("antijerk_points"))
+    sums = [F.sum(c).alias(c) for c in ("n_points", "tc_points", "antijerk_points")]
+    return (
+        per_lap.join(current.select("session_id", "track_id"), "session_id")
+        .groupBy("track_id", "sector").agg(F.count("*").alias("n_laps"), *sums)
+        .withColumn("tc_share", F.col("tc_points") / F.col("n_points"))
+    )
+
+
 def lap_time_delta(telemetry: DataFrame, best: DataFrame, requests: DataFrame, every: float = GRID_M) -> DataFrame:
     """Time of B's best lap against A's along the lap: request_id, distance_m, time_a, time_b, delta.
 

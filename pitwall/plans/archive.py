@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS, TC_CODE
 from pitwall.functions.geo import has_fix
-from pitwall.operators import coaching, compare, events, laps, reports, sectors, segments, signals
+from pitwall.operators import coaching, compare, events, extras, laps, reports, sectors, segments, signals
 from pitwall.session import materialize
 from pitwall.sources import logger
 from pitwall.sources.tables import clean_samples, nan_as_null, read_table, with_lap_key
@@ -109,6 +109,16 @@ def sector_times(spark: SparkSession, tables: str) -> DataFrame:
     return sectors.sector_times(telemetry(spark, tables))
 
 
+def sector_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each session's fastest lap lost time against the session's best sectors."""
+    return sectors.sector_losses(telemetry(spark, tables))
+
+
+def tc_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Per track and 200 m sector, how often traction control and anti-jerk control act."""
+    return sectors.tc_hotspots(telemetry(spark, tables), current(spark, tables))
+
+
 def session_status(spark: SparkSession, tables: str) -> DataFrame:
     """Every session's status (too few laps, no valid lap, ok), best lap and first clock reset."""
     return laps.session_status(telemetry(spark, tables))
@@ -398,6 +408,11 @@ def comparison_map_layers(spark: SparkSession, tables: str) -> DataFrame:
     return compare.map_layers(processed_comparisons(spark, tables))
 
 
+def comparison_maps(spark: SparkSession, tables: str) -> DataFrame:
+    """The map of each GPS comparison: centre, both driven lines, distance and lean markers."""
+    return compare.comparison_maps(processed_comparisons(spark, tables))
+
+
 def align_pairs_by_distance(spark: SparkSession, tables: str) -> DataFrame:
     """Both laps of each GPS comparison on a shared 10 m grid, with B minus A."""
     return compare.align_by_distance(processed_comparisons(spark, tables))
@@ -466,6 +481,11 @@ def load_raw_telemetry(spark: SparkSession, tables: str) -> DataFrame:
     return logger.parse_channels(logger.convert(lines(spark, tables)))
 
 
+def extra_channels(spark: SparkSession, tables: str) -> DataFrame:
+    """Numeric channels of the raw exports beyond the canonical 19, in 100 ms buckets per lap."""
+    return extras.extra_channels(lines(spark, tables))
+
+
 def raw_file_status(spark: SparkSession, tables: str) -> DataFrame:
     """Per raw export, whether it can be converted and compared, and what it lacks."""
     return logger.file_status(lines(spark, tables))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import laps, sectors
+from pitwall.operators import laps, reports, sectors
 from pitwall.operators.scan import Running, ordered_scan
 
 SCHEMA = "session_id long, seq long, Lap int, Time double, Latitude double, Longitude double"
@@ -64,6 +64,38 @@ def test_sector_times_follow_the_lap(spark):
         assert sum(x for x, _ in mine.values()) == pytest.approx(total, abs=1e-3)
 
 
+def test_sector_losses_compare_with_the_best_sectors(spark):
+    slow, quick = [0.0] + [5.0] * 100, [0.0] + [8.0] * 30 + [4.0] * 65
+    late = [None] + [9.0] * 60  # fastest everywhere, but its sectors begin at an unknown place
+    ways = {1: [0.0, 5.0], 2: slow, 3: quick, 4: [*late, *[None] * 60], 5: [0.0, 5.0]}
+    rows = [r for lap, way in ways.items() for r in ride(1, lap, way)]
+    got = {r["sector"]: r for r in sectors.sector_losses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {(r["best_lap"], r["fastest_lap"]) for r in got.values()} == {(3, 3), (3, 2)}
+    assert sorted(got) == [1, 2] and got[1]["loss"] == 0
+    mine, theirs = reached(quick, 200.0)[0], reached(slow, 200.0)[0]
+    assert got[2]["loss"] == pytest.approx((mine[1] - mine[0]) - (theirs[1] - theirs[0]), abs=1e-5)
+
+
+def test_tc_hotspots_count_points_and_laps(spark):
+    rows = [(*r, 34 if i % 50 == 7 else 81 if i % 50 == 9 else None)
+            for lap in (1, 2, 3, 4) for i, r in enumerate(ride(1, lap, [0.0] + [7.0] * 49))]
+    samples = spark.createDataFrame(rows + rows[60:70], f"{SCHEMA}, TC_Intervention int")
+    current = spark.createDataFrame([(1, 5), (2, 5)], "session_id long, track_id long")
+    got = sorted(tuple(r) for r in sectors.tc_hotspots(samples, current).collect())
+    assert got == [(5, 1, 2, 58, 2, 2, 2 / 58), (5, 2, 2, 42, 0, 0, 0.0)]
+
+
+def test_track_records_rank_across_steps(spark):
+    rng = random.Random(9)
+    times = [(i, 1, rng.choice([61.001, 61.002, 61.5, 70.0, rng.uniform(60, 90)])) for i in range(300)]
+    best = spark.createDataFrame(times, "session_id long, best_lap int, lap_time double")
+    current = spark.range(300).selectExpr("id AS session_id", "id % 2 AS track_id", "id AS rider_id", "id AS bike_id")
+    got = {r["session_id"]: r["rank"] for r in reports.track_lap_records(best, current).collect()}
+    for track in (0, 1):
+        order = sorted((t, i) for i, _, t in times if i % 2 == track)
+        assert [got[i] for _, i in order] == list(range(1, len(order) + 1))
+
+
 def test_lap_time_delta_compares_at_equal_distance(spark):
     ways = {1: moves(3, 120), 2: moves(4, 150)}
     rows = [r for s, way in ways.items() for lap in (1, 2, 3) for r in ride(s, lap, way if lap == 2 else [0.0, 5.0])]
