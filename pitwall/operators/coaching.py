@@ -1,7 +1,6 @@
-"""Coaching reports for comparisons: from a language model when one is configured, else offline.
+"""Coaching reports for comparisons: from a language model when one is given, else offline.
 
-A model client is named by the Spark setting ``pitwall.coaching.client`` as
-``module:function``; the function takes a list of prompts and returns a list
+A model client is named as ``module:function``; the function takes a list of prompts and returns a list
 of report texts.  It runs on the executors in Arrow batches of prompts, so
 requests are sent in parallel and nothing passes through the driver.  A
 failed call gives that request an ``error`` status instead of failing the
@@ -15,7 +14,7 @@ higher and by how much, grouped into rider, machine and team sections.
 from __future__ import annotations
 
 import importlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from pitwall.functions.numbers import fixed
 from pitwall.operators.compare import display_labels
 
-CLIENT_SETTING = "pitwall.coaching.client"
 REPORT_SCHEMA = "request_id bigint, report string, source string, status string"
 
 RIDER_METRICS = ("Speed_kmh", "Throttle_pct", "Lean_Angle", "RPM")
@@ -37,19 +35,26 @@ def _load(path: str):
 
 
 def model_reports(prompts: DataFrame, client: str, batch_size: int = 16) -> DataFrame:
-    """Send each prompt to the model named by ``client``; one report row per request."""
+    """Send each prompt to the model named by ``client``; one report row per request.
+
+    If a call for several prompts fails, each is sent again on its own, so one bad
+    prompt costs no other request its report.
+    """
+
+    def answered(generate: Callable, prompts: list[str]) -> list[tuple[str | None, str]]:
+        try:
+            return [(text, "ok") for text in generate(prompts)]
+        except Exception as err:  # a failed call marks its request, the job goes on
+            if len(prompts) == 1:
+                return [(None, f"error: {type(err).__name__}")]
+            return [answered(generate, [prompt])[0] for prompt in prompts]
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = _load(client)
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.iloc[start:start + batch_size]
-                try:
-                    texts = list(generate(part["prompt"].tolist()))
-                    status = ["ok"] * len(part)
-                except Exception as err:  # one failed call marks its requests, the job goes on
-                    texts = [None] * len(part)
-                    status = [f"error: {type(err).__name__}"] * len(part)
+                texts, status = zip(*answered(generate, part["prompt"].tolist()), strict=True)
                 yield pd.DataFrame(
                     {"request_id": part["request_id"], "report": texts, "source": "model", "status": status}
                 )

@@ -181,15 +181,6 @@ def with_derived_g(
     )
 
 
-def gps_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Groups (``keys``) where some row has both coordinates."""
-    return (
-        df.where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
-        .select(*keys)
-        .distinct()
-    )
-
-
 def lap_facts(df: DataFrame, keys: Sequence[str], lap: str, order: str) -> DataFrame:
     """One row per lap: ``_t0`` (least Time), ``_first_time`` (Time of its first row) and ``gps``.
 

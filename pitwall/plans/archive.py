@@ -390,9 +390,8 @@ def coaching_prompts(spark: SparkSession, tables: str) -> DataFrame:
     return compare.coaching_prompts(comparison_summary_text(spark, tables))
 
 
-def coaching_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Written feedback per comparison: from the configured model client, else the offline rules."""
-    client = spark.conf.get(coaching.CLIENT_SETTING, None)
+def coaching_reports(spark: SparkSession, tables: str, client: str | None = None) -> DataFrame:
+    """Written feedback per comparison: from the model ``client`` (``module:function``) if given, else by fixed rules."""
     if client:
         return coaching.model_reports(coaching_prompts(spark, tables), client)
     return coaching.offline_reports(compare_pairs(spark, tables), requests(spark, tables))
@@ -420,7 +419,8 @@ def align_pairs_by_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_speed_losses(spark: SparkSession, tables: str) -> DataFrame:
     """Per comparison, the ten grid points where lap B loses most speed to lap A."""
-    return compare.top_speed_losses(align_pairs_by_distance(spark, tables))
+    return compare.top_speed_losses(
+        compare.align_by_distance(processed_comparisons(spark, tables), channels=["Speed_kmh"]))
 
 
 # ---------------------------------------------------------------- sessions and reports

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwall.channels import SIGNALS
 from pitwall.operators import compare
+from pitwall.operators.coaching import model_reports
 from pitwall.operators.extras import extra_channels
 
 
@@ -43,3 +44,16 @@ def test_extra_channels_are_averaged_per_bucket(spark):
         (0, 0, "TWATER", 9.0, 60.0), (0, 3, "TWATER", 9.3, 10.0), (0, 3, "VBAT", 9.3, 5.0),
         (1, 0, "TWATER", 5.0, 85.0), (1, 1, "TWATER", 5.1, 70.0), (1, 1, "VBAT", 5.1, 7.0),
     ]
+
+
+def refuse_some(prompts: list[str]) -> list[str]:
+    """A made-up model that fails whenever it is sent the prompt "bad"."""
+    if "bad" in prompts:
+        raise ValueError
+    return [p.upper() for p in prompts]
+
+
+def test_one_failed_prompt_leaves_the_other_reports(spark):
+    prompts = spark.createDataFrame([(1, "a"), (2, "bad"), (3, "c")], "request_id long, prompt string").coalesce(1)
+    got = {r["request_id"]: (r["report"], r["status"]) for r in model_reports(prompts, f"{__name__}:refuse_some").collect()}
+    assert got == {1: ("A", "ok"), 2: (None, "error: ValueError"), 3: ("C", "ok")}
