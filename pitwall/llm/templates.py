@@ -34,7 +34,7 @@ CLOSING = np.isin(np.arange(256), list(b".!?:"))
 
 
 def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of the texts without the punctuation around them, each word's hash or placeholder, and its slot type.
+    """Words of the texts without the punctuation around them, each word's hash, and its slot type or 0.
 
     A word of digits and number signs is a number.  A word that starts with a
     capital inside a sentence is a name.  A known unit after a number is a unit.
@@ -58,17 +58,46 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     unit = np.isin(token, words_of(pa.array([" ".join(UNITS)])).hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    slot = np.select([number, unit, capital & ~opens], [1, 3, 2], 0)
-    return bare, np.choose(slot, [token, NUMBER, NAME, UNIT]).astype(np.uint64), slot
+    return bare, token, np.select([number, unit, capital & ~opens], [1, 3, 2], 0)
 
 
-def _windows(words: Words, token: np.ndarray, slot: np.ndarray, size: int, plain: int):
-    keys, start = runs(token, words.first, size)
+def _windows(words: Words, token: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the template windows with enough plain words, and the word each starts at."""
+    keys, start = runs(np.choose(slot, [token, NUMBER, NAME, UNIT]).astype(np.uint64), words.first, size)
     count = np.concatenate([[0], np.cumsum(slot == 0)])
-    enough = count[start + size] - count[start] >= plain
+    enough = WINDOW * (count[start + size] - count[start]) >= PLAIN * size
     return keys[enough], start[enough]
 
 
+def _text_of(words: Words, at: np.ndarray) -> np.ndarray:
+    """The text that each word belongs to."""
+    return np.searchsorted(words.first, at, side="right") - 1
+
+
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of key and value, by key."""
+    order = np.lexsort((values, keys))
+    keys, values = keys[order], values[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])
+    return keys[new], values[new]
+
+
+def _known(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of the keys that are among the sorted known ones."""
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys)
+
+
+def _under(known: np.ndarray, values: np.ndarray, key: np.uint64) -> np.ndarray:
+    """All values of one key."""
+    return values[np.searchsorted(known, key) : np.searchsorted(known, key, side="right")]
+
+
+def _written(words: Words, at: np.ndarray) -> list[bytes]:
+    """The words as they stand, in lower case."""
+    return [words.data[words.start[j] : words.end[j]].tobytes() for j in at]
+
+
 def _consistent(mine: list[bytes], theirs: list[bytes]) -> bool:
     """Whether slot values map one to one: a value that recurs in one text recurs in the other."""
     pairs = set(zip(mine, theirs, strict=True))
@@ -93,6 +122,10 @@ def find_leaks(
     found and a chance likeness of patterns is not.  Items shorter than a
     window are matched from their second word on, from five words up.
 
+    Windows are also matched word for word, in any case of A to Z, so a copy is
+    found whatever it consists of.  An item shorter than a window is then one
+    window, down to a single word.
+
     The benchmark travels to the tasks in slices of ``SLICE_BYTES``, and texts are
     read once per slice, so memory stays bounded for any benchmark and no text
     is shuffled.  Null and empty texts and items match nothing.
@@ -112,35 +145,55 @@ def _search(docs: DataFrame, items: pa.Table, text_col: str, column: str) -> Dat
     names = items["item"].to_pylist()
     asked, token, slot = template(items["text"])
     n = np.diff(asked.first)
-    index: dict[int, tuple] = {}
-    for length in {WINDOW, *(int(x) - 1 for x in n if 5 <= x <= WINDOW)}:
-        keys, start = _windows(asked, token, slot, length, math.ceil(length * PLAIN / WINDOW))
-        item = np.searchsorted(asked.first, start, side="right") - 1
-        fits = n[item] > WINDOW if length == WINDOW else n[item] == length + 1
-        places = defaultdict(list)
-        for key, at, i in zip(keys[fits].tolist(), start[fits].tolist(), item[fits].tolist(), strict=True):
-            values = [asked.data[asked.start[j] : asked.end[j]].tobytes() for j in range(at, at + length) if slot[j]]
-            places[key].append((names[i], values))
-        if places:
-            index[length] = np.array(sorted(places), dtype=np.uint64), dict(places)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    copies, likes = {}, {}
+    for length in {min(int(x), WINDOW) for x in n if x}:
+        keys, start = runs(token, asked.first, length)
+        item = _text_of(asked, start)
+        fits = (n[item] == length) | (length == WINDOW)
+        copies[length] = _sorted(keys[fits], item[fits])
+    for length in {min(int(x) - 1, WINDOW) for x in n if x >= 5}:
+        keys, start = _windows(asked, token, slot, length)
+        size = n[_text_of(asked, start)]
+        fits = size > WINDOW if length == WINDOW else size == length + 1
+        if fits.any():
+            likes[length] = _sorted(keys[fits], start[fits])
+    shared = docs.sparkSession.sparkContext.broadcast((names, asked, copies, likes))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, asked, copies, likes = shared.value
         for batch in small_batches(batches, text_col):
             words, token, slot = template(batch[text_col])
             hits: dict[int, dict[str, list[int]]] = defaultdict(dict)
-            for length, (known, places) in shared.value.items():
-                keys, start = _windows(words, token, slot, length, math.ceil(length * PLAIN / WINDOW))
-                near = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                for i in np.flatnonzero(known[near] == keys):
+
+            def add(d: int, item: int, start: int, end: int) -> None:
+                span = hits[d].setdefault(names[item], [start, end])
+                span[:] = min(span[0], start), max(span[1], end)
+
+            for length, (known, of) in copies.items():
+                keys, start = runs(token, words.first, length)
+                i = _known(keys, known)
+                if not len(i):
+                    continue
+                keys, start, d = keys[i], start[i], _text_of(words, start[i])
+                order = np.lexsort((start, keys, d))
+                keys, start, d = keys[order], start[order], d[order]
+                cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (d[1:] != d[:-1])) + 1
+                for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+                    begin, end = (int(start[x] - words.first[d[a]]) for x in (a, b - 1))
+                    for item in _under(known, of, keys[a]):
+                        add(int(d[a]), item, begin, end + length)
+
+            for length, (known, places) in likes.items():
+                keys, start = _windows(words, token, slot, length)
+                for i in _known(keys, known):
                     at = start[i]
-                    d = int(np.searchsorted(words.first, at, side="right") - 1)
-                    mine = [words.data[words.start[j] : words.end[j]].tobytes()
-                            for j in range(at, at + length) if slot[j]]
-                    for item, theirs in places[int(keys[i])]:
-                        if _consistent(mine, theirs):
-                            span = hits[d].setdefault(item, [int(at - words.first[d]), 0])
-                            span[1] = int(at - words.first[d]) + length
+                    d = int(_text_of(words, at))
+                    slots = np.flatnonzero(slot[at : at + length])
+                    mine = _written(words, at + slots)
+                    for place in _under(known, places, keys[i]):
+                        if _consistent(mine, _written(asked, place + slots)):
+                            begin = int(at - words.first[d])
+                            add(d, _text_of(asked, place), begin, begin + length)
             before = batch[column].to_pylist()
             rows = [
                 was + [{"item": k, "start": s, "end": e} for k, (s, e) in sorted(hits.get(d, {}).items())]
