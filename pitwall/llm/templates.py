@@ -33,11 +33,13 @@ AROUND = np.isin(np.arange(256), list(b".,;:!?\"'()[]"))
 CLOSING = np.isin(np.arange(256), list(b".!?:"))
 
 
-def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of the texts without the punctuation around them, each word's hash, and its slot type or 0.
+def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts without the punctuation around them, each word's hash, its slot type or 0, and whether it
+    may be a name as well.
 
     A word of digits and number signs is a number.  A word that starts with a
-    capital inside a sentence is a name.  A known unit after a number is a unit.
+    capital inside a sentence is a name; one that opens a sentence may be a name
+    or not.  A known unit after a number is a unit.
     """
     words = words_of(texts)
     data, start, end = words.data, words.start.copy(), words.end.copy()
@@ -58,15 +60,28 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     unit = np.isin(token, words_of(pa.array([" ".join(UNITS)])).hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    return bare, token, np.select([number, unit, capital & ~opens], [1, 3, 2], 0)
+    slot = np.select([number, unit, capital & ~opens], [1, 3, 2], 0)
+    return bare, token, slot, capital & (slot == 0)
 
 
-def _windows(words: Words, token: np.ndarray, slot: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template windows with enough plain words, and the word each starts at."""
-    keys, start = runs(np.choose(slot, [token, NUMBER, NAME, UNIT]).astype(np.uint64), words.first, size)
-    count = np.concatenate([[0], np.cumsum(slot == 0)])
-    enough = WINDOW * (count[start + size] - count[start]) >= PLAIN * size
-    return keys[enough], start[enough]
+def _windows(
+    words: Words, token: np.ndarray, slot: np.ndarray, opener: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template windows with enough plain words: their hashes, the word each starts at, and whether openers are names.
+
+    A window with capitalised sentence openers is read twice, with all of them as words and all as names.
+    """
+    found = []
+    openers = np.concatenate([[0], np.cumsum(opener)])
+    for named in (False, True):
+        kinds = np.where(opener, 2, slot) if named else slot
+        keys, start = runs(np.choose(kinds, [token, NUMBER, NAME, UNIT]).astype(np.uint64), words.first, size)
+        plain = np.concatenate([[0], np.cumsum(kinds == 0)])
+        use = WINDOW * (plain[start + size] - plain[start]) >= PLAIN * size
+        if named:
+            use &= openers[start + size] > openers[start]
+        found.append((keys[use], start[use], np.full(use.sum(), named)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _text_of(words: Words, at: np.ndarray) -> np.ndarray:
@@ -122,6 +137,8 @@ def find_leaks(
     found and a chance likeness of patterns is not.  Items shorter than a
     window are matched from their second word on, from five words up.
 
+    A capitalised word that opens a sentence is tried as a word and as a name.
+
     Windows are also matched word for word, in any case of A to Z, so a copy is
     found whatever it consists of.  An item shorter than a window is then one
     window, down to a single word.
@@ -143,7 +160,7 @@ def find_leaks(
 
 def _search(docs: DataFrame, items: pa.Table, text_col: str, column: str) -> DataFrame:
     names = items["item"].to_pylist()
-    asked, token, slot = template(items["text"])
+    asked, token, slot, opener = template(items["text"])
     n = np.diff(asked.first)
     copies, likes = {}, {}
     for length in {min(int(x), WINDOW) for x in n if x}:
@@ -152,7 +169,7 @@ def _search(docs: DataFrame, items: pa.Table, text_col: str, column: str) -> Dat
         fits = (n[item] == length) | (length == WINDOW)
         copies[length] = _sorted(keys[fits], item[fits])
     for length in {min(int(x) - 1, WINDOW) for x in n if x >= 5}:
-        keys, start = _windows(asked, token, slot, length)
+        keys, start, _ = _windows(asked, token, slot, opener, length)
         size = n[_text_of(asked, start)]
         fits = size > WINDOW if length == WINDOW else size == length + 1
         if fits.any():
@@ -162,7 +179,7 @@ def _search(docs: DataFrame, items: pa.Table, text_col: str, column: str) -> Dat
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, asked, copies, likes = shared.value
         for batch in small_batches(batches, text_col):
-            words, token, slot = template(batch[text_col])
+            words, token, slot, opener = template(batch[text_col])
             hits: dict[int, dict[str, list[int]]] = defaultdict(dict)
 
             def add(d: int, item: int, start: int, end: int) -> None:
@@ -184,11 +201,11 @@ def _search(docs: DataFrame, items: pa.Table, text_col: str, column: str) -> Dat
                         add(int(d[a]), item, begin, end + length)
 
             for length, (known, places) in likes.items():
-                keys, start = _windows(words, token, slot, length)
+                keys, start, named = _windows(words, token, slot, opener, length)
                 for i in _known(keys, known):
                     at = start[i]
                     d = int(_text_of(words, at))
-                    slots = np.flatnonzero(slot[at : at + length])
+                    slots = np.flatnonzero(slot[at : at + length] + named[i] * opener[at : at + length])
                     mine = _written(words, at + slots)
                     for place in _under(known, places, keys[i]):
                         if _consistent(mine, _written(asked, place + slots)):
