@@ -114,9 +114,8 @@ def _written(words: Words, at: np.ndarray) -> list[bytes]:
 
 
 def _consistent(mine: list[bytes], theirs: list[bytes]) -> bool:
-    """Whether slot values map one to one: a value that recurs in one text recurs in the other."""
-    pairs = set(zip(mine, theirs, strict=True))
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    """Whether slot values that are equal in the item (``theirs``) are equal in the text; new ones may coincide."""
+    return len(set(zip(mine, theirs, strict=True))) == len(set(theirs))
 
 
 def find_leaks(
@@ -132,9 +131,9 @@ def find_leaks(
     (item, start, end) with word positions; other columns pass through.
 
     Numbers, names and units of both sides become typed placeholders.  Windows
-    of ``WINDOW`` template tokens are matched by hash; a match counts if the slot
-    values correspond one to one, so a question asked with other figures is
-    found and a chance likeness of patterns is not.  Items shorter than a
+    of ``WINDOW`` template tokens are matched by hash; a match counts if slot
+    values that are equal in the item are equal in the text, so a question asked
+    with other figures is found, also when some of them coincide.  Items shorter than a
     window are matched from their second word on, from five words up.
 
     A capitalised word that opens a sentence is tried as a word and as a name.
