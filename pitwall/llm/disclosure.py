@@ -71,26 +71,31 @@ def revealing_terms(texts: DataFrame, contexts: DataFrame) -> DataFrame:
 
     An entity is the text of a base span.  A term t discloses an entity e if
     their pointwise mutual information reaches ``THRESHOLD`` of what the entity
-    itself tells: PMI(t; e) >= THRESHOLD * -log p(e).  Probabilities are shares of
-    all texts.  Copies of one context count once, and a term needs ``SUPPORT``
-    different contexts.
+    itself tells: PMI(t; e) >= THRESHOLD * -log p(e).  All probabilities are shares
+    of the different texts, so copies of a text change nothing.  A term needs
+    ``SUPPORT`` different contexts.
     """
     words = lambda text: F.explode(F.array_distinct(F.split(text, SPACE)))
-    near = contexts.select(F.explode("contexts").alias("c")).select("c.*").distinct()
-    often = near.groupBy("entity").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= SUPPORT)
+    counts = lambda name: (F.count_distinct(F.xxhash64("context")).alias("contexts"), F.count_distinct("version").alias(name))
+    near = contexts.select("version", F.explode("contexts").alias("c")).select("version", "c.*").distinct()
+    often = near.groupBy("entity").agg(*counts("holders")).where(F.col("contexts") >= SUPPORT).drop("contexts")
     joint = materialize(
-        near.join(often, "entity").select("entity", "contexts", words(F.col("context")).alias("term"))
+        near.join(often, "entity")
+        .select("entity", "holders", "version", F.xxhash64("context").alias("context"), words(F.col("context")).alias("term"))
         .where("term RLIKE '^[^0-9@+]{3,}$'")
-        .groupBy("entity", "contexts", "term").agg(F.count("*").alias("together"))
-        .where(F.col("together") >= SUPPORT),
+        .groupBy("entity", "holders", "term").agg(*counts("together"))
+        .where(F.col("contexts") >= SUPPORT),
         "disclosure/terms",
     )
-    known = texts.select(words(F.lower("text")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
-    n = F.lit(float(max(1, contexts.count())))
+    known = (
+        texts.select("text").distinct().select(words(F.lower("text")).alias("term"))
+        .groupBy("term").agg(F.count("*").alias("texts"))
+    )
+    n = F.lit(float(max(1, contexts.select("version").distinct().count())))
     shown = materialize(
         joint.join(known, "term").where(
-            F.log(F.col("together") * n / (F.col("texts") * F.col("contexts")))
-            >= THRESHOLD * F.log(n / F.col("contexts"))
+            F.log(F.col("together") * n / (F.col("texts") * F.col("holders")))
+            >= THRESHOLD * F.log(n / F.col("holders"))
         ).select("term").distinct(),
         "disclosure/shown",
     )
