@@ -35,10 +35,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates; documents without an id stay."""
-    linked = neardup.link_near_duplicates(docs)
-    gone = materialize(linked.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "pipeline/copies")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near-duplicates: the one with the least id, or any if none has an id."""
+    rows = materialize(_apart(docs).withColumn("row", F.monotonically_increasing_id()), "pipeline/rows")
+    linked = neardup.link_near_duplicates(rows, "row", "in_text").select("row", "component_id")
+    groups = materialize(linked.join(rows.select("row", "in_doc_id"), "row"), "pipeline/groups")
+    first = F.min(F.struct(F.col("in_doc_id").isNull().alias("last"), "in_doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    gone = materialize(groups.select("row").join(kept, "row", "left_anti"), "pipeline/copies")
+    return rows.join(gone, "row", "left_anti").select(*_columns(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_shards_are_near_equal_even_for_copies(spark):
     assert kdshards.plan_shards(rows.where("false"), 1, 7).leaves == 7
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, odd):
+    copied, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in "abc")
+    rows = [(5, copied), (5, copied), (2, copied), (None, copied), (5, other), (None, third), (None, third), (7, "")]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_duplicates(spark, given, odd).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(2, copied), (5, other), (None, third), (7, "")]))
+
+
 def test_every_stage_takes_odd_documents(spark, docs, odd):
     for name, stage in corpus_pipeline.STAGES:
         for given in (docs, docs.where("false")):
