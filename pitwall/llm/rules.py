@@ -149,16 +149,17 @@ def learn_rules(
 def learn(measured: DataFrame, bad: Column, sample: int = 50_000) -> list[list[Test]]:
     """Learn rules from rows with the counts as columns.
 
-    At most about ``sample`` labelled rows, chosen by hash, are brought to the
-    driver; that bounds the fit only, never what the rules are applied to.
+    At most about ``sample`` labelled rows are brought to the driver; that
+    bounds the fit only, never what the rules are applied to.  They are chosen by
+    a hash of all columns, so give an id among them to draw copies one by one.
     Rows where ``bad`` is null are left out; without labelled rows there are
     no rules.
     """
-    labelled = measured.select(bad.alias("bad"), *(F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()))
+    features = (F.expr(e).cast("double").alias(k) for k, e in FEATURES.items())
+    labelled = measured.select(bad.alias("bad"), F.xxhash64(*measured.columns).alias("order"), *features)
     labelled = labelled.where("bad is not null")
     share = sample / max(sample, labelled.count())
-    chosen = labelled.withColumn("order", F.xxhash64(*FEATURES, "bad"))
-    rows = chosen.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("order").toPandas()
+    rows = labelled.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("order").toPandas()
     return learn_rules({k: rows[k].to_numpy(float) for k in FEATURES}, rows["bad"].to_numpy(bool))
 
 

@@ -72,6 +72,16 @@ def test_statistics_and_learned_rules(spark, docs, texts):
     assert rules.learn(rows.where("false"), F.col("bad")) == []
 
 
+def test_rules_are_fitted_to_a_bounded_share_of_copies(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 0, 7, id) AS n_words", "40 AS word_chars", "0 AS n_symbols", "0 AS n_dup_lines",
+        "0 AS n_repeat_words", "5 AS n_distinct", "id % 3 = 0 AS bad")
+    seen = []
+    monkeypatch.setattr(rules, "learn_rules", lambda features, bad: seen.append(bad) or [])
+    rules.learn(rows, F.col("bad"), sample=600)
+    assert 450 < len(seen[0]) < 750 and 120 < seen[0].sum() < 280
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert passages.without_repeats(none).count() == 0
