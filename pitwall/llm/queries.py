@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import backoff, credentials, disclosure, kdshards, mixture, neardup, passages, rules, templates
+from pitwall.llm import (
+    backoff,
+    credentials,
+    disclosure,
+    kdshards,
+    lexical,
+    mixture,
+    neardup,
+    passages,
+    rules,
+    shinglejoin,
+    templates,
+    vectorcodes,
+)
 from pitwall.llm.ranks import numbered
 from pitwall.session import materialize
 
@@ -102,3 +115,21 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: assigned secrets, access ids and hex keys, and weak credentials confirmed by their other parts."""
     return credentials.find_secrets(documents(spark, tables)).drop("found")
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return lexical.rank_texts(documents(spark, tables), benchmark).select("item_id", "rank", "doc_id", "score")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding: a code of four bytes, its error and its label's, with the digest of the codebooks."""
+    coded, codebooks = vectorcodes.encode_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return vectorcodes.with_label_error(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vectorcodes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its group of texts that share 0.8 or more of their 5-word shingles, with no link missed."""
+    return shinglejoin.join_similar(documents(spark, tables))
