@@ -186,7 +186,7 @@ def session_lap_table(telemetry: DataFrame, min_laps: int = MIN_LAPS) -> DataFra
 
 def time_falls(samples: DataFrame, keys=("session_id",), order: str = "seq", drop_copies: bool = False) -> DataFrame:
     """Add ``fall``: Time is strictly below the previous row's Time, both present."""
-    s = ordered_scan(samples, list(keys), order, previous=["Time"], drop_copies=drop_copies)
+    s = ordered_scan(samples, list(keys), order, previous=["Time"], drop_copies=drop_copies, gaps=True)
     return s.withColumn(
         "fall", F.coalesce(F.col("Time") < F.col("prev_Time"), F.lit(False))
     ).drop("prev_Time")

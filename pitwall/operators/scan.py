@@ -4,8 +4,8 @@ A telemetry session or lap is an ordered series, and many jobs need the
 previous sample or a running total along it.  A plain window partitioned by
 session puts every sample of a session into one task, and one long
 durability session can hold a large share of the archive.  These scans
-split each group into fixed-size blocks of the ordering column (``order >>
-block_bits``), solve each block with a local window, then carry a small
+split each group into blocks of neighbouring rows (``order >> block_bits``, or
+by row counts where rows lie far apart), solve each block with a local window, then carry a small
 per-block summary (its last row and its totals) from block to block.  No task
 ever holds more than one block of one group, and the carried summary has one
 row per block.
@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize
+
 BLOCK_BITS = 16
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -57,6 +59,32 @@ def _merge(agg: str, *parts: Column) -> Column:
     return F.when(any_value, total)
 
 
+def _has_gaps(df: DataFrame, keys: list[str], order: str, bits: int) -> bool:
+    """Whether some group's rows lie so far apart in ``order`` that its blocks are mostly empty."""
+    blocks = df.groupBy(*keys, F.shiftright(order, bits).alias("_blk")).agg(F.count("*").alias("n"))
+    thin = F.count("*") > 4 + 4 * F.sum("n") / 2.0**bits
+    return not blocks.groupBy(*keys).agg(thin.alias("thin")).where("thin").isEmpty()
+
+
+def row_blocks(df: DataFrame, keys: Sequence[str], order: str, bits: int = BLOCK_BITS, name: str = "_scan_blk") -> DataFrame:
+    """Add ``name``: blocks of at most ``2 ** bits`` rows wherever rows lie in ``order``.
+
+    Ranges of ``order`` are halved until each holds few enough rows.  So a
+    range that was halved holds more than a block may, and the number of blocks
+    follows the number of rows, not the distances between them.
+    """
+    small = F.shiftright(order, bits).alias("_small")
+    counts = materialize(df.groupBy(*keys, small).agg(F.count("*").alias("n")), "scan_blocks")
+    level = F.explode(F.sequence(F.lit(1), F.lit(63 - bits))).alias("level")
+    ranges = counts.select("*", level).withColumn("range", F.expr("shiftright(_small, level)"))
+    fits = ranges.groupBy(*keys, "level", "range").agg(F.sum("n").alias("rows")).where(F.col("rows") <= 2**bits)
+    widest = ranges.join(fits, [*keys, "level", "range"], "left_semi").groupBy(*keys, "_small").agg(
+        F.max("level").alias("level"))
+    start = F.expr("shiftleft(shiftright(_small, coalesce(level, 0)), coalesce(level, 0))")
+    return df.withColumn("_small", F.shiftright(order, bits)).join(widest, [*keys, "_small"], "left").withColumn(
+        name, start).drop("_small", "level")
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,6 +95,7 @@ def ordered_scan(
     descending: bool = False,
     block_bits: int = BLOCK_BITS,
     drop_copies: bool = False,
+    gaps: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``previous`` and one column per ``running``.
 
@@ -75,7 +104,9 @@ def ordered_scan(
     ``descending=True`` walks each group from its last row to its first.
     With ``drop_copies`` the input may hold identical copies of a row (equal
     ``keys`` and ``order``); they are dropped inside the scan's own block
-    partitioning, so deduplication costs no extra shuffle.
+    partitioning, so deduplication costs no extra shuffle.  ``gaps`` says that
+    rows of a group may lie far apart in ``order``: then they are counted first,
+    and blocks are cut by rows if some group needs it.
 
     Within a block the local window knows every row's predecessor except for
     the block's first row, so running values are kept without that row; the
@@ -85,7 +116,10 @@ def ordered_scan(
     keys = list(keys)
     cols = list(df.columns)
     blk = "_scan_blk"
-    d = df.withColumn(blk, F.shiftright(F.col(order), block_bits))
+    if gaps and _has_gaps(df, keys, order, block_bits):
+        d = row_blocks(df, keys, order, block_bits, blk)
+    else:
+        d = df.withColumn(blk, F.shiftright(F.col(order), block_bits))
     if drop_copies:
         d = d.repartition(*keys, blk).dropDuplicates([*keys, blk, order])
     ord_col = F.col(order).desc() if descending else F.col(order).asc()

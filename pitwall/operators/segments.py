@@ -26,6 +26,7 @@ def segments(
     order: str = "seq",
     max_segments: int | None = None,
     drop_copies: bool = False,
+    gaps: bool = True,
 ) -> DataFrame:
     """Add ``segment``: 1 plus the falls of the Time clock up to and including each row.
 
@@ -41,6 +42,7 @@ def segments(
         previous=["Time"],
         running=[Running("_falls", "sum", _fall().cast("long"))],
         drop_copies=drop_copies,
+        gaps=gaps,
     ).drop("prev_Time")
     seg = F.lit(1) + F.col("_falls")
     if max_segments is not None:
@@ -68,6 +70,7 @@ def clock_mode(samples: DataFrame, drop_copies: bool = False) -> DataFrame:
         "seq",
         previous=["Time", "lap_no"],
         drop_copies=drop_copies,
+        gaps=True,
     )
     change = F.col("prev_lap_no").isNotNull() & (F.col("lap_no") != F.col("prev_lap_no"))
     reset = change & _fall()
@@ -100,6 +103,7 @@ def gps_dropout_segments(samples: DataFrame, drop_copies: bool = False) -> DataF
         "seq",
         running=[Running("last_fix", "max", F.when(F.col("fix"), F.col("seq")))],
         drop_copies=drop_copies,
+        gaps=True,
     )
     return (
         s.where(~F.col("fix"))
@@ -130,6 +134,7 @@ def arrival_order_report(samples: DataFrame, drop_copies: bool = False) -> DataF
         running=[Running("later_rx", "min", F.col("rx"), inclusive=False)],
         descending=True,
         drop_copies=drop_copies,
+        gaps=True,
     )
     delay = F.greatest(F.lit(0.0), (F.col("rx") - F.col("later_rx")) / 1e6)
     return s.groupBy("session_id").agg(

@@ -144,7 +144,8 @@ def segment_steps(
     """
     running = [Running(running_name, "sum", step_expr())] if running_name else []
     s = ordered_scan(
-        df, list(keys), order, previous=["Latitude", "Longitude"], running=running, drop_copies=drop_copies
+        df, list(keys), order, previous=["Latitude", "Longitude"], running=running, drop_copies=drop_copies,
+        gaps=True,
     )
     return s.withColumn("step", step_expr()).drop("prev_Latitude", "prev_Longitude")
 
@@ -173,7 +174,7 @@ def with_derived_g(
     with a missing speed); dt = change of Time (1e-9 at the first row or with a
     missing time); null where dt is 0.
     """
-    s = ordered_scan(df, list(keys), order, previous=["Speed_kmh", "Time"], drop_copies=drop_copies)
+    s = ordered_scan(df, list(keys), order, previous=["Speed_kmh", "Time"], drop_copies=drop_copies, gaps=True)
     dv = F.coalesce(kmh_to_ms(F.col("Speed_kmh") - F.col("prev_Speed_kmh")), F.lit(0.0))
     dt = F.coalesce(F.col("Time") - F.col("prev_Time"), F.lit(1e-9))
     return s.withColumn(name, ms2_to_g(F.try_divide(dv, dt))).drop(

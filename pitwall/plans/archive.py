@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.channels import SIGNALS, TC_CODE
+from pitwall.channels import CANONICAL, SIGNALS, STOICHIOMETRIC_AFR, TC_CODE
 from pitwall.functions.geo import has_fix
 from pitwall.operators import coaching, compare, events, extras, laps, reports, sectors, segments, signals
+from pitwall.plans import lapstore
 from pitwall.session import materialize
 from pitwall.sources import logger
 from pitwall.sources.tables import clean_samples, nan_as_null, read_table, with_lap_key
@@ -49,17 +50,12 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "logger_lines")
 
 
-def processed(spark: SparkSession, tables: str, fill: bool = True, checkpoint: bool = False) -> DataFrame:
+def processed(spark: SparkSession, tables: str, fill: bool = True) -> DataFrame:
     """Processed laps of the archive (``lap_no`` key column, ``pos``, Distance, signals, ``gps``).
 
-    Copies of a sample are dropped inside the resampling shuffle, so the raw
-    table is shuffled once.  ``checkpoint`` writes the resampled rows before
-    the distance scan reads them twice (worth it when the archive is large).
+    They come from the archive's stored table, which only changed sessions are processed for.
     """
-    raw = with_lap_key(nan_as_null(telemetry(spark, tables)))
-    return signals.processed_laps(
-        raw, keys=("session_id",), lap="lap_no", order="seq", fill=fill, dedupe=True, checkpoint=checkpoint
-    )
+    return lapstore.archive_laps(spark, tables, fill)
 
 
 def _out(df: DataFrame) -> DataFrame:
@@ -241,13 +237,14 @@ def resample_laps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def process_laps(spark: SparkSession, tables: str) -> DataFrame:
-    """Processed laps, written under the shared folder for event, marker and summary jobs."""
-    return materialize(_out(processed(spark, tables, checkpoint=True)).select(*PROCESSED_COLUMNS), "process_laps")
+    """Every lap at 10 Hz with its track distance, from the stored table that event, marker and lap jobs read."""
+    return _out(processed(spark, tables)).select(*PROCESSED_COLUMNS)
 
 
 def _afr_rows(spark: SparkSession, tables: str) -> DataFrame:
-    lam = events.lambda_groups(raw_samples(spark, tables), ["session_id"])
-    return events.with_afr(processed(spark, tables), lam, ["session_id"])
+    """Processed rows with ``afr``, from the lambda sensor in sessions that have one."""
+    lambda_afr = F.col("LAF1") * STOICHIOMETRIC_AFR
+    return processed(spark, tables).withColumn("afr", F.when(F.col("has_lambda"), lambda_afr).otherwise(F.col("AFR")))
 
 
 def tc_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -357,7 +354,7 @@ def lap_time_delta(spark: SparkSession, tables: str) -> DataFrame:
 def _split(spark: SparkSession, tables: str) -> DataFrame:
     """Combined best laps split into lap 1 and 2, written once for the comparison jobs."""
     rows = compare.combined_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True)
-    return compare.keep_two_laps(materialize(rows, "comparison_rows"))
+    return materialize(rows, "comparison_rows")
 
 
 def comparison_laps(spark: SparkSession, tables: str) -> DataFrame:
@@ -481,6 +478,23 @@ def load_raw_telemetry(spark: SparkSession, tables: str) -> DataFrame:
     return logger.parse_channels(logger.convert(lines(spark, tables)))
 
 
+def unified_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean samples of all sessions: logged ones, and the raw export of each current session that has none.
+
+    Export rows take their line number as ``seq``; lines without any value are no samples.
+    """
+    logged = samples(spark, tables).drop("received_at")
+    without = current(spark, tables).join(telemetry(spark, tables).select("session_id").distinct(), "session_id", "left_anti")
+    # Written before the filter: it reads every value, and would otherwise parse every field again.
+    typed = materialize(logger.parse_channels(logger.convert(lines(spark, tables))), "typed_exports")
+    some_value = F.coalesce(*(F.col(c).cast("double") for c in CANONICAL)).isNotNull()
+    exported = typed.where(some_value).join(without.select("session_id", "source_file"), "source_file").select(
+        "session_id", F.col("line_no").alias("seq"), *CANONICAL, F.lit(None).cast("double").alias("LAF1"))
+    columns = ["session_id", "seq", "origin", *CANONICAL, "LAF1"]
+    return logged.withColumn("origin", F.lit("telemetry")).select(*columns).unionByName(
+        exported.withColumn("origin", F.lit("export")).select(*columns))
+
+
 def extra_channels(spark: SparkSession, tables: str) -> DataFrame:
     """Numeric channels of the raw exports beyond the canonical 19, in 100 ms buckets per lap."""
     return extras.extra_channels(lines(spark, tables))

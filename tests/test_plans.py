@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitwall.operators import compare
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.plans import archive
 
@@ -83,3 +85,13 @@ def test_ordered_scan_equals_a_plain_window(spark, gaps, groups, bits, descendin
 
 def by_position(row):
     return row["g"], row["pos"]
+
+
+@pytest.mark.parametrize("job", [archive.best_lap_pairs, archive.comparison_laps])
+def test_best_laps_are_combined_from_two_scans_of_the_samples(spark, sf0001, monkeypatch, job):
+    """One finds the best laps, one cuts the samples to them; everything after reads the cut rows."""
+    written = []
+    keep = compare.materialize
+    monkeypatch.setattr(compare, "materialize", lambda df, name: written.append(df) or keep(df, name))
+    plans = plan(job(spark, sf0001)) + "".join(map(plan, written))
+    assert len(re.findall(r"FileScan parquet.*telemetry\.parquet", plans)) <= 2
