@@ -57,3 +57,14 @@ def test_one_failed_prompt_leaves_the_other_reports(spark):
     prompts = spark.createDataFrame([(1, "a"), (2, "bad"), (3, "c")], "request_id long, prompt string").coalesce(1)
     got = {r["request_id"]: (r["report"], r["status"]) for r in model_reports(prompts, f"{__name__}:refuse_some").collect()}
     assert got == {1: ("A", "ok"), 2: (None, "error: ValueError"), 3: ("C", "ok")}
+
+
+def test_a_far_jump_is_aligned_in_pieces(spark):
+    """Lap A jumps 30 km between two rows; lap B moves evenly.  Values lie on straight lines either way."""
+    at = {1: [0.0, 5.0, 30_005.0], 2: [i * 1000.0 for i in range(31)]}
+    rows = [(1, lap, i, d, d / 10, True) for lap, distances in at.items() for i, d in enumerate(distances)]
+    table = spark.createDataFrame(rows, "request_id long, lap int, pos long, Distance double, Speed_kmh double, gps boolean")
+    for piece in (7, 10_000):
+        got = compare.align_by_distance(table, channels=["Speed_kmh"], piece=piece).collect()
+        assert sorted(r.distance_m for r in got) == [10.0 * j for j in range(3001)]
+        assert max(abs(r.value_a - r.distance_m / 10) + abs(r.value_b - r.distance_m / 10) for r in got) < 1e-6
