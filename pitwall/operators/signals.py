@@ -218,7 +218,6 @@ def processed_laps(
     dedupe: bool = False,
     missing: str = "zero",
     derive_g: bool = False,
-    checkpoint: bool = False,
 ) -> DataFrame:
     """Processing of every lap: ``keys``, ``lap``, ``pos``, Time, Distance, signals, ``gps``.
 
@@ -235,16 +234,15 @@ def processed_laps(
     accelerometer.
 
     The samples are read once for a small per-lap fact table and once more
-    joined to it.  With ``checkpoint`` the resampled GPS rows (a tenth of the
-    samples or less) are written under the shared folder before the distance
-    scan reads them twice; without it the scan recomputes them.
+    joined to it.  With ``fill=False`` the resampled GPS rows (a tenth of the
+    samples or less) are written under the shared folder, since three steps read them.
     """
     keys = list(keys)
     group = [*keys, lap]
     rows = df.join(lap_facts(df, keys, lap, order), group)
 
     r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
-    if checkpoint or not fill:
+    if not fill:
         # Unfilled output joins the resampled rows with their distances, so
         # they are read three times; write them once.
         r = materialize(r, "resampled_laps")

@@ -22,6 +22,10 @@ from pitwall.sources import store
 from pitwall.sources.tables import nan_as_null, read_table, with_lap_key
 
 
+#: Raise this when laps are processed by other rules, so that archives get a new table.
+RULES = 1
+
+
 def session_contents(telemetry: DataFrame) -> DataFrame:
     """Per session: ``n_samples``, ``content`` (a checksum of its samples) and whether it has a lambda sensor.
 
@@ -98,7 +102,7 @@ def archive_laps(spark: SparkSession, tables: str, fill: bool = True) -> DataFra
     its last use; otherwise no sample is read.
     """
     name = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
-    root = f"{shared_dir(spark)}/pitwall/processed_laps/{name}"
+    root = f"{shared_dir(spark)}/pitwall/processed_laps/{name}-{RULES}"
     version = file_version(spark, f"{tables.rstrip('/')}/telemetry.parquet")
     if not refreshes(spark, root)[1].endswith(f"-{version}"):
         refresh(read_table(spark, tables, "telemetry"), root, version)
