@@ -2,15 +2,16 @@
 
 Input rows are processed laps: group keys, ``lap``, ``pos``, Time, Distance and
 the signals.  Everything here aggregates per lap with map-side partial
-aggregation, or filters rows; nothing orders a whole lap except the marker
-fold and the track line, which hold two or four numbers per processed row of
-a single lap.
+aggregation, or filters rows; nothing orders a whole lap except the track
+line, whose result is that list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from pitwall.channels import (
     SUMMARY_CHANNELS,
     TC_CODE,
 )
+from pitwall.operators.scan import BLOCK_BITS
 
 MARKER_EVERY_M = 200.0
 DEEP_LEAN_WITHIN_DEG = 20.0
@@ -108,28 +110,76 @@ def deep_lean(processed: DataFrame, keys: Sequence[str], within: float = DEEP_LE
     )
 
 
+def _markers_before(rows: DataFrame, keys: list[str], every: float) -> DataFrame:
+    """Distance of the last marker before each block of a lap: (keys, ``_block``, ``_before``).
+
+    A marker is followed by the first row ``every`` further on, whatever came
+    before it.  So each block can say on its own, for every row that may be its
+    first marker, which marker would be its last.  Those rows lie in the block's
+    first ``every`` metres, and only they are carried from block to block.
+    """
+
+    def follow(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pos")
+        distance = table["Distance"].to_numpy()
+        here = np.arange(len(distance))
+        after = np.searchsorted(distance, distance + every)
+        last = np.where(after < len(here), after, here)
+        while (last[last] != last).any():  # twice as many markers ahead each time
+            last = last[last]
+        starts = np.unique(distance[: after[0] + 1], return_index=True)[1]
+        entries = pa.StructArray.from_arrays(
+            [pa.array(distance[starts]), pa.array(distance[last[starts]])], ["at", "last"])
+        return table.slice(0, 1).select([*keys, "_block"]).append_column(
+            "entries", pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), entries))
+
+    kinds = dict(rows.dtypes)
+    schema = ", ".join(f"`{k}` {kinds[k]}" for k in [*keys, "_block"]) + ", entries array<struct<at:double,last:double>>"
+    blocks = rows.select(*keys, "_block", "pos", F.col("Distance").cast("double").alias("Distance")).groupBy(
+        *keys, "_block").applyInArrow(follow, schema)
+
+    def carry(acc: Column, block: Column) -> Column:
+        reached = F.filter(block["entries"], lambda e: acc["last"].isNull() | (e["at"] >= acc["last"] + every))
+        return F.struct(
+            F.coalesce(F.get(reached, F.lit(0))["last"], acc["last"]).alias("last"),
+            F.array_append(acc["seen"], F.struct(block["_block"].alias("_block"), acc["last"].alias("_before"))).alias("seen"),
+        )
+
+    start = F.struct(
+        F.lit(None).cast("double").alias("last"),
+        F.array().cast(f"array<struct<_block:{kinds['_block']},_before:double>>").alias("seen"))
+    in_order = F.array_sort(F.collect_list(F.struct("_block", "entries")))
+    return blocks.groupBy(*keys).agg(in_order.alias("_blocks")).select(
+        *keys, F.inline(F.aggregate("_blocks", start, carry)["seen"]))
+
+
 def distance_markers(
     processed: DataFrame,
     keys: Sequence[str],
     every: float = MARKER_EVERY_M,
     carry: Sequence[str] = ("Latitude", "Longitude"),
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Greedy markers: a lap's first row, then each row at least ``every`` past the previous marker.
 
-    The dependency on the previous marker is a fold along the lap, so each
-    lap's (pos, Distance, coordinates) are gathered in order and folded with
-    ``aggregate``; overshoot carries over, so this is not a fixed grid.
+    Overshoot carries over, so this is not a fixed grid but a fold along the
+    lap.  Laps are folded in blocks of ``2 ** block_bits`` positions; where a lap
+    has several, each starts from the last marker before it.  Distance must
+    not fall along a lap; rows without one are passed over.
     """
     keys = list(keys)
     fields = ["pos", "Distance", *carry]
-    lap_rows = processed.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("_rows")
-    )
-    marker_type = "struct<" + ",".join(
-        f"{f}:{dict(processed.dtypes)[f]}" for f in fields
-    ) + ">"
+    rows = processed.where(F.col("Distance").isNotNull()).select(
+        *keys, *fields, F.shiftright("pos", block_bits).alias("_block"))
+    blocks = rows.groupBy(*keys, "_block").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_rows"))
+    if rows.where("_block > 0").isEmpty():
+        blocks = blocks.withColumn("_before", F.lit(None).cast("double"))
+    else:
+        blocks = blocks.join(_markers_before(rows, keys, every), [*keys, "_block"])
+    kinds = dict(processed.dtypes)
+    marker_type = "struct<" + ",".join(f"{f}:{kinds[f]}" for f in fields) + ">"
     start = F.struct(
-        F.lit(None).cast("double").alias("last"),
+        F.col("_before").alias("last"),
         F.array().cast(f"array<{marker_type}>").alias("marks"),
     )
 
@@ -140,7 +190,7 @@ def distance_markers(
             F.struct(x["Distance"].alias("last"), F.array_append(acc["marks"], x).alias("marks")),
         ).otherwise(acc)
 
-    folded = lap_rows.select(*keys, F.aggregate("_rows", start, step)["marks"].alias("_marks"))
+    folded = blocks.select(*keys, F.aggregate("_rows", start, step)["marks"].alias("_marks"))
     return folded.select(*keys, F.explode("_marks").alias("m")).select(*keys, *[f"m.{f}" for f in fields])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,6 +243,32 @@ def test_markers_are_greedy(spark):
     assert [int(r["Distance"]) for r in out] == [0, 210, 410, 611]
 
 
+def test_markers_do_not_depend_on_blocks(spark):
+    rng = random.Random(5)
+    rows, expected = [], set()
+    for lap in range(4):
+        distance, last = 0.0, None
+        for pos in range(0, 900, 1 + lap):
+            distance += rng.choice([0.0, 0.0, 0.5, 30.0, 90.0, 700.0 if pos % 50 == 0 else 7.25])
+            rows.append((lap, pos, distance, 1.0, 2.0))
+            if last is None or distance >= last + 200:
+                last = distance
+                expected.add((lap, pos, distance))
+    df = spark.createDataFrame(rows, "lap int, pos long, Distance double, Latitude double, Longitude double").repartition(3)
+    for bits in (1, 4, 7, 16):
+        got = events.distance_markers(df, ["lap"], block_bits=bits).collect()
+        assert len(got) == len(expected) and {(r.lap, r.pos, r.Distance) for r in got} == expected
+
+
+def test_track_line_and_center(spark):
+    df = samples(spark, [{"Lap": 1, "Latitude": lat, "Longitude": 10.0 - lat} for lat in (3.0, 1.0, 5.0)])
+    df = df.withColumnRenamed("seq", "pos").repartition(3)
+    line = events.track_lines(df, ["session_id", "Lap"]).first()
+    assert line.n_points == 3 and [(p.Latitude, p.Longitude) for p in line.points] == [(3.0, 7.0), (1.0, 9.0), (5.0, 5.0)]
+    center = events.track_center(df, ["session_id", "Lap"]).first()
+    assert (center.center_lat, center.center_lon) == (3.0, 7.0)
+
+
 def test_event_codes(spark):
     df = processed_rows(spark, [{"TC_Intervention": c} for c in (0, 34, 81, 35)])
     assert [r["pos"] for r in events.tc_events(df).collect()] == [2]
