@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.spans import SPANS, count_of, listed, matches, matches_of
+from pitwall.llm.spans import SPANS, apart_from, count_of, listed, matches, matches_of
 from pitwall.session import materialize
 
 ASSIGN = (
@@ -44,16 +44,16 @@ def base_spans(text: Column) -> Column:
 def weak_spans(text: Column, base: Column) -> Column:
     """Weak parts that do not overlap a base span."""
     found = F.concat(*(matches(text, F.lit(p), kind, len(BASE) + i) for i, (kind, p) in enumerate(WEAK.items())))
-    return F.filter(found, lambda w: ~F.exists(base, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return apart_from(found, base)
 
 
 def linked_parts(spotted: DataFrame) -> DataFrame:
     """Weak parts with a complementary part in scope: (of, at, added).
 
     An interval join of weak parts with the parts that confirm them: both are
-    dealt into bins of ``SCOPE`` code points.  Of each bin and role only the first
-    and last start matter, so a part meets at most three rows a role, however
-    many parts a text has.
+    dealt into bins of ``SCOPE`` code points.  A part meets three bins a role, and
+    a bin holds at most ``SCOPE`` starts of each kind, however many parts a text
+    has.  Parts that overlap do not confirm each other, since they are one string.
     """
     role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     parts = (
@@ -62,8 +62,8 @@ def linked_parts(spotted: DataFrame) -> DataFrame:
         .withColumns({"role": role[F.col("s.kind")], "bin": F.floor(F.col("s.start") / SCOPE)})
     )
     there = (
-        parts.groupBy("id", "version", "role", "bin").agg(F.min("s.start").alias("low"), F.max("s.start").alias("high"))
-        .select(F.col("id").alias("of"), F.col("version").alias("at"), F.col("role").alias("other"), "low", "high",
+        parts.groupBy("id", "version", "role", "bin").agg(F.collect_set(F.struct("s.start", "s.end")).alias("others"))
+        .select(F.col("id").alias("of"), F.col("version").alias("at"), F.col("role").alias("other"), "others",
                 F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("near"))
     )
     needs = F.create_map(*(x for kind, roles in CONFIRMED_BY.items()
@@ -73,7 +73,8 @@ def linked_parts(spotted: DataFrame) -> DataFrame:
         weak.join(there, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("at"))
                   & (F.col("bin") == F.col("near")))
         .where(F.array_contains(needs[F.col("s.kind")], F.col("other")))
-        .where((F.col("high") >= F.col("s.start") - SCOPE) & (F.col("low") <= F.col("s.start") + SCOPE))
+        .where(F.exists("others", lambda o: (F.abs(o["start"] - F.col("s.start")) <= SCOPE)
+                        & ((o["end"] <= F.col("s.start")) | (o["start"] >= F.col("s.end")))))
         .groupBy("of", "at").agg(F.collect_set("s").alias("added"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.spans import SPANS, count_of, let, listed, matches, matches_of, total
+from pitwall.llm.spans import SPANS, apart_from, count_of, let, listed, matches, matches_of, total
 from pitwall.session import materialize
 
 #: Patterns by kind.  Possessive quantifiers and checks of the character before keep
@@ -19,7 +19,8 @@ PATTERNS = {
 #: What replaces each kind in a cleaned text.
 LABELS = {"email": "[EMAIL]", "ip": "[ADDRESS]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
 
-SPACE = r"[\x20\x09-\x0D]+"
+#: What separates terms: anything but letters, their marks, digits and underscores.
+APART = r"[^\p{L}\p{M}\p{N}_]"
 
 #: Code points on either side of an entity that count as its context.
 CONTEXT = 100
@@ -73,16 +74,16 @@ def revealing_terms(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     their pointwise mutual information reaches ``THRESHOLD`` of what the entity
     itself tells: PMI(t; e) >= THRESHOLD * -log p(e).  All probabilities are shares
     of the different texts, so copies of a text change nothing.  A term needs
-    ``SUPPORT`` different contexts.
+    ``SUPPORT`` different contexts.  An entity that stands in every text tells
+    nothing, and so does what stands by it.
     """
-    words = lambda text: F.explode(F.array_distinct(F.split(text, SPACE)))
+    words = lambda text: F.explode(F.array_remove(F.array_distinct(F.split(text, f"{APART}+")), ""))
     counts = lambda name: (F.count_distinct(F.xxhash64("context")).alias("contexts"), F.count_distinct("version").alias(name))
     near = contexts.select("version", F.explode("contexts").alias("c")).select("version", "c.*").distinct()
     often = near.groupBy("entity").agg(*counts("holders")).where(F.col("contexts") >= SUPPORT).drop("contexts")
     joint = materialize(
         near.join(often, "entity")
         .select("entity", "holders", "version", F.xxhash64("context").alias("context"), words(F.col("context")).alias("term"))
-        .where("term RLIKE '^[^0-9@+]{3,}$'")
         .groupBy("entity", "holders", "term").agg(*counts("together"))
         .where(F.col("contexts") >= SUPPORT),
         "disclosure/terms",
@@ -93,7 +94,7 @@ def revealing_terms(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     )
     n = F.lit(float(max(1, contexts.select("version").distinct().count())))
     shown = materialize(
-        joint.join(known, "term").where(
+        joint.join(known, "term").where(F.col("holders") < n).where(
             F.log(F.col("together") * n / (F.col("texts") * F.col("holders")))
             >= THRESHOLD * F.log(n / F.col("holders"))
         ).select("term").distinct(),
@@ -109,7 +110,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns one row per input row: ``id_col``; counts ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone``; ``base_sha256``, the hash of the listed base spans;
     ``spans``, all spans listed as kind:start:end; ``n_term``; and ``found``, the
-    spans as structs, for ``redacted``.  Null and empty texts have none.  Other
+    spans as structs, for ``redacted``.  Terms inside a base span are not listed again.
+    Null and empty texts have none.  Other
     columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
@@ -122,15 +124,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     terms = materialize(revealing_terms(texts, based), "disclosure/found")
     known = terms.select(F.col("id").alias("of"), F.col("version").alias("at"), "terms")
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("at"))
-    quoted = F.transform("terms", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit("")), F.lit(r"\E")))
-    pattern = F.concat(
-        F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+    found = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPANS))))
+    inside = APART.replace("[^", "[")
+    pattern = F.concat(F.lit(f"(?iu)(?<!{inside})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{inside})"))
     added = (
         texts.join(known, same).select("of", "at", matches(F.col("text"), pattern, "term", len(PATTERNS)).alias("added"))
         .dropDuplicates(["of", "at"])
     )
-    found = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPANS))))
-    return based.join(added, same, "left").select(
+    return based.join(added, same, "left").withColumn("added", apart_from(F.col("added"), F.col("base"))).select(
         F.col("id").alias(id_col),
         *(count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),

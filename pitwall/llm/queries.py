@@ -40,8 +40,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document: log10 probability under a bigram model, beside that under word counts alone."""
-    return backoff.score_texts(documents(spark, tables), held_out())
+    """Per document: log10 probability under a trigram model, beside that under word counts alone."""
+    return backoff.score_texts(documents(spark, tables), held_out(), order=3)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -159,7 +159,7 @@ def learn(measured: DataFrame, bad: Column, sample: int = 50_000) -> list[list[T
     labelled = measured.select(bad.alias("bad"), F.xxhash64(*measured.columns).alias("order"), *features)
     labelled = labelled.where("bad is not null")
     share = sample / max(sample, labelled.count())
-    rows = labelled.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("order").toPandas()
+    rows = labelled.where(F.col("order") / 2.0**64 + 0.5 <= share).orderBy("order").toPandas()
     return learn_rules({k: rows[k].to_numpy(float) for k in FEATURES}, rows["bad"].to_numpy(bool))
 
 

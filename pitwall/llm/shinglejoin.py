@@ -17,6 +17,10 @@ from pitwall.session import materialize
 #: Shingles on either side of a block of comparisons.
 BLOCK = 1 << 20
 
+#: Counts only order shingles from the rarest on.  Above this they count as equally
+#: common, and all texts then order them by their hashes alike.
+COMMON = 2**32 - 1
+
 FOUND = "id {id}, n long, a long, b long, shingles array<long>, rare array<long>"
 
 
@@ -47,7 +51,7 @@ def sets_that_may_link(
 
     def select(table: pa.Table, answered: pa.Table) -> pa.Table:
         sets, _, place, _ = _sets(table["text"], shingle_words)
-        counts = tally.counts_for(answered, 0)[0][place]
+        counts = tally.counts_for(answered, 0, most=COMMON)[0][place]
         n = np.array([len(s) for s in sets], np.int64)
         a, b = np.zeros((2, len(sets)), np.uint64)
         whole, rare = [None] * len(sets), [None] * len(sets)
@@ -65,7 +69,7 @@ def sets_that_may_link(
             "id": table["id"], "n": pa.array(n), "a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64)),
             "shingles": pa.array(whole, lists), "rare": pa.array(rare, lists)})
 
-    answered = tally.answers(texts.groupBy("chunk").applyInArrow(list_shingles, tally.ASKED))
+    answered = tally.answers(texts.groupBy("chunk").applyInArrow(list_shingles, tally.ASKED), most=COMMON)
     schema = FOUND.format(id=docs.schema["id"].dataType.simpleString())
     return texts.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(select, schema)
 

@@ -65,6 +65,11 @@ def matches_of(text: Column, patterns: dict[str, str], valid: dict[str, Callable
     return F.array_sort(F.concat(*(accepted(kind, rank) for rank, kind in enumerate(patterns)))).cast(SPANS)
 
 
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those spans that overlap none of the others."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas in order."""
     said = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))

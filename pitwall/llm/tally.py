@@ -15,7 +15,6 @@ executors to match, to archives of many terabytes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,9 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8 << 20
 
+#: No cap: corpus counts are exact.
+EXACT = 2**63 - 1
+
 ASKED = "bucket int, chunk int, kind int, keys binary, counts binary"
 ANSWERED = "chunk int, bucket int, kind int, counts binary, total long, distinct long"
 
@@ -39,6 +41,11 @@ def chunk_of(chunks: int, *columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(chunks)).cast("int")
 
 
+def width(most: int) -> type:
+    """The narrowest type that holds counts up to ``most``."""
+    return np.uint8 if most < 2**8 else np.uint32 if most < 2**32 else np.int64
+
+
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers as planes of equal-weight bytes, which Spark's shuffle compression shortens."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -66,28 +73,30 @@ def ask(chunk: int, buckets: int, kinds: dict[int, tuple[np.ndarray, np.ndarray]
     return pa.table({name: pa.array(values, types[name]) for name, values in rows.items()})
 
 
-def _answer(batches: Iterator[pa.Table], most: int) -> Iterator[pa.Table]:
-    for table in batches:
-        for kind in sorted(set(table["kind"].to_pylist())):
-            own = table.filter(pa.compute.equal(table["kind"], kind))
-            lists = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in own["keys"].to_pylist()]
-            counts = np.concatenate([unpack(c, np.uint32) for c in own["counts"].to_pylist()])
-            distinct, place = np.unique(np.concatenate(lists), return_inverse=True)
-            sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
-            said = np.minimum(sums, most).astype(np.uint32 if most > 255 else np.uint8)[place]
-            cuts = np.cumsum([len(x) for x in lists])[:-1]
-            n = len(lists)
-            yield pa.table({
-                "chunk": own["chunk"].cast(pa.int32()),
-                "bucket": own["bucket"].cast(pa.int32()),
-                "kind": own["kind"].cast(pa.int32()),
-                "counts": pa.array([pack(x) for x in np.split(said, cuts)], pa.binary()),
-                "total": pa.array(np.full(n, sums.sum()), pa.int64()),
-                "distinct": pa.array(np.full(n, (sums > 0).sum()), pa.int64()),
-            })
-
-
-def answers(asked: DataFrame, most: int = 2**32 - 1) -> DataFrame:
+def answer(asked: pa.Table, most: int) -> pa.Table:
+    """Answer every list of one bucket, in the order of its keys."""
+    said_to = []
+    for kind in sorted(set(asked["kind"].to_pylist())):
+        own = asked.filter(pa.compute.equal(asked["kind"], kind))
+        lists = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in own["keys"].to_pylist()]
+        counts = np.concatenate([unpack(c, np.uint32) for c in own["counts"].to_pylist()])
+        distinct, place = np.unique(np.concatenate(lists), return_inverse=True)
+        sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
+        said = np.minimum(sums, most).astype(width(most))[place]
+        cuts = np.cumsum([len(x) for x in lists])[:-1]
+        n = len(lists)
+        said_to.append(pa.table({
+            "chunk": own["chunk"].cast(pa.int32()),
+            "bucket": own["bucket"].cast(pa.int32()),
+            "kind": own["kind"].cast(pa.int32()),
+            "counts": pa.array([pack(x) for x in np.split(said, cuts)], pa.binary()),
+            "total": pa.array(np.full(n, sums.sum()), pa.int64()),
+            "distinct": pa.array(np.full(n, (sums > 0).sum()), pa.int64()),
+        }))
+    return pa.concat_tables(said_to)
+
+
+def answers(asked: DataFrame, most: int = EXACT) -> DataFrame:
     """Per chunk, kind and bucket: the corpus count of each key asked for, at most ``most``.
 
     ``total`` and ``distinct`` are the bucket's sum of counts and its number of
@@ -95,16 +104,12 @@ def answers(asked: DataFrame, most: int = 2**32 - 1) -> DataFrame:
     chunk's own answers add up to the figures of the corpus.
     """
 
-    def answer(table: pa.Table) -> pa.Table:
-        return pa.concat_tables(_answer(iter([table]), most))
-
-    return asked.groupBy("bucket").applyInArrow(answer, ANSWERED)
+    return asked.groupBy("bucket").applyInArrow(lambda table: answer(table, most), ANSWERED)
 
 
-def counts_for(answered: pa.Table, kind: int, most: int = 2**32 - 1) -> tuple[np.ndarray, int, int]:
+def counts_for(answered: pa.Table, kind: int, most: int = EXACT) -> tuple[np.ndarray, int, int]:
     """The counts of a chunk's sorted distinct keys of one kind, and the corpus's total and distinct figures."""
     own = answered.filter(pa.compute.equal(answered["kind"], kind)).sort_by("bucket")
-    width = np.uint32 if most > 255 else np.uint8
-    counts = [unpack(x, width) for x in own["counts"].to_pylist()]
-    joined = np.concatenate(counts) if counts else np.zeros(0, width)
+    counts = [unpack(x, width(most)) for x in own["counts"].to_pylist()]
+    joined = np.concatenate(counts) if counts else np.zeros(0, width(most))
     return joined, sum(own["total"].to_pylist()), sum(own["distinct"].to_pylist())

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pitwall.llm import backoff, neardup, passages, rules
+from pitwall.llm import backoff, neardup, passages, rules, tally
 
 
 def split(text):
@@ -53,7 +55,41 @@ def test_scores_are_a_distribution_and_base_is_exact(docs, texts):
     for i, own in tokens.items():
         assert math.isclose(got[i].base_score, sum(math.log10(count[t] + 0.5) - whole for t in own))
         assert got[i].n_known == sum(count[t] > 0 for t in own)
-        assert got[i].score < 0
+    for order in (2, 3):
+        scored = backoff.score_texts(docs, F.col("doc_id") % 4 == 1, order=order, prior=5.0, chunk_bytes=2000).collect()
+        expected = automaton_scores(tokens, {i for i in tokens if i % 4 != 1}, order, 5.0)
+        assert all(math.isclose(r.score, expected[r.doc_id]) for r in scored)
+
+
+def automaton_scores(tokens, learned, order, prior):
+    """Walk from state to state, a token at a time; a state is the tokens before, None before a text."""
+    seen, followed = Counter(), Counter()
+    for i in learned:
+        padded = [None] * (order - 1) + tokens[i]
+        for at in range(order - 1, len(padded)):
+            for n in range(order):
+                seen[(*padded[at - n : at], padded[at])] += 1
+                followed[tuple(padded[at - n : at])] += 1
+    distinct = len({t for i in learned for t in tokens[i]})
+
+    def p(state, token):
+        if not state:
+            return (seen[(token,)] + 0.5) / (followed[()] + 0.5 * (distinct + 1))
+        return (seen[(*state, token)] + prior * p(state[1:], token)) / (followed[state] + prior)
+
+    scores = {}
+    for i, own in tokens.items():
+        padded = [None] * (order - 1) + own
+        scores[i] = sum(math.log10(p(tuple(padded[at - order + 1 : at]), padded[at])) for at in range(order - 1, len(padded)))
+    return scores
+
+
+def test_corpus_counts_go_beyond_32_bits():
+    keys, most = np.array([5, 2**63], np.uint64), 2**32 - 1
+    asked = pa.concat_tables([tally.ask(chunk, 1, {1: (keys, np.array([most, 1]))}) for chunk in range(3)])
+    counts, total, distinct = tally.counts_for(tally.answer(asked, tally.EXACT).slice(0, 1), 1)
+    assert (counts.tolist(), total, distinct) == ([3 * most, 3], 3 * most + 3, 2)
+    assert tally.counts_for(tally.answer(asked, 2).slice(0, 1), 1, most=2)[0].tolist() == [2, 2]
 
 
 def test_statistics_and_learned_rules(spark, docs, texts):
