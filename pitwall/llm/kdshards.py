@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.ranks import value_ranks
+
 BINS = 4096
 #: A coordinate is 24 bits of the value, 20 of the text's checksum and 18 of a row hash.
 VALUE, TEXT, ROW = 24, 20, 18
 
 
-def text_order(column: str) -> Column:
-    """A number that sorts as the first six bytes of a text column do; null sorts as empty."""
-    head = F.substring(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+def with_order(docs: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the place of a text column's value among its distinct values; null is first."""
+    ranks = value_ranks(docs, column).withColumnsRenamed({"value": "_value", "rank": name})
+    return docs.join(ranks, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
 
 
 @dataclass

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.llm.ranks import numbered
+from pitwall.llm.ranks import copies_numbered, numbered
 from pitwall.llm.words import small_batches, words_of
 from pitwall.session import materialize
 
@@ -19,7 +19,8 @@ EXACT = 4096
 
 
 def with_size(docs: DataFrame, text_col: str = "text", column: str = "size") -> DataFrame:
-    """Add the number of words of each whole text; null has none."""
+    """Add the number of words of each whole text; null has none.  A column of that name is replaced."""
+    docs = docs.drop(column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):
@@ -85,10 +86,11 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 0,
+    copy_col: str = "copy",
 ) -> DataFrame:
     """Per source and document length: how often documents are taken.
 
-    ``sized`` has the id, the source and ``size``.  A source whose target is q times
+    ``sized`` has the id, its number among rows of that id, the source and ``size``.  A source whose target is q times
     its size and more takes every document q times.  What remains is fitted by
     length counts (``fit_budget``), and that many documents of each length are
     taken once more: those with the least seeded hashes, up to ``cut``.
@@ -98,7 +100,7 @@ def plan_mix(
     """
     rows = materialize(
         sized.select(F.col(source_col).alias("source_key"), F.col("size").alias("length"),
-                     F.xxhash64(F.lit(seed), id_col).alias("order")), "mixture/sizes")
+                     F.xxhash64(F.lit(seed), id_col, copy_col).alias("order")), "mixture/sizes")
     totals = {r[0]: r[1] for r in rows.groupBy("source_key").agg(F.sum("length")).collect()}
     goal = targets(totals, weights, share, most)
     kind = rows.schema["source_key"].dataType
@@ -148,12 +150,15 @@ def mix(
 
     Each source's taken words come within a few words of its target, and no
     document is taken more than ``most`` times, a whole number.  The choice depends only on ids, sizes, sources and
-    ``seed``, so reruns agree.  Null sources are one source.  Rows that share id, source and size are taken
-    alike.  Documents without words cost nothing and follow their source's whole repeats.
+    ``seed``, so reruns agree.  Null sources are one source.  Rows that share an id are chosen one by one,
+    and so are rows without any.  Documents without words cost nothing and follow their source's whole
+    repeats.  Columns named like the added ones are replaced.
     """
-    plan = plan_mix(sized, weights, share, most, id_col, source_col, seed)
-    order = F.xxhash64(F.lit(seed), sized[id_col])
+    kept = sized.drop("times", "source_size", "target").columns
+    sized = copies_numbered(sized.select(kept), id_col, "_copy")
+    plan = plan_mix(sized, weights, share, most, id_col, source_col, seed, "_copy")
+    order = F.xxhash64(F.lit(seed), sized[id_col], sized["_copy"])
     on = sized[source_col].eqNullSafe(plan["source_key"]) & (sized["size"] == plan["length"])
     return sized.join(plan, on).select(
-        *(sized[c] for c in sized.columns), "source_size", "target",
+        *(sized[c] for c in kept), "source_size", "target",
         (F.col("every") + F.coalesce((order <= F.col("cut")).cast("long"), F.lit(0))).alias("times"))

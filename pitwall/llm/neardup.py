@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.graph import components
+from pitwall.llm.ranks import repeats
 from pitwall.llm.words import STEP, mix, runs, small_batches, words_of
 from pitwall.session import materialize
 
@@ -204,10 +205,21 @@ def link_near_duplicates(
     Returns one row per input row: ``id_col``, ``n_shingles``, ``component_id``
     (least id reachable over links) and ``kept`` (whether the row carries that
     id).  A text without words has no shingles and links with nothing.  Rows
-    that share an id count as linked.  A row without an id is kept only if no
-    row with an id has its shingle set.  Other columns are not read.
+    that share an id are linked each by its own text.  A row without an id is
+    kept only if no row with an id is in its component.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    if repeats(texts, "id"):
+        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "near-duplicates/rows")
+        linked = materialize(
+            link_near_duplicates(rows.select("row", "text"), "row", "text", shingle_words, percent)
+            .select("row", "n_shingles", F.col("component_id").alias("component")).join(rows.select("row", "id"), "row"),
+            "near-duplicates/linked",
+        )
+        least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+        return linked.join(least, "component").select(
+            F.col("id").alias(id_col), "n_shingles", "component_id",
+            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
     sketched = materialize(sketches(texts, shingle_words), "near-duplicates/sketches")
     classes = sketched.where("n > 0").groupBy("a", "b").agg(F.min("id").alias("rep"))
     reps = materialize(

@@ -89,8 +89,10 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 def with_coordinates(docs: DataFrame) -> DataFrame:
     """Documents with ``x``, their place by source, language and length, and ``size``, their bytes with 8 for the id."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    place = [kdshards.text_order("source"), kdshards.text_order("lang"), F.log2(size)]
-    return docs.withColumns({"x": kdshards.coordinates(docs, place, "doc_id", "text"), "size": size})
+    placed = kdshards.with_order(kdshards.with_order(docs, "source", "_source"), "lang", "_lang")
+    place = [F.col("_source"), F.col("_lang"), F.log2(size)]
+    return placed.withColumns({"x": kdshards.coordinates(placed, place, "doc_id", "text"), "size": size}).drop(
+        "_source", "_lang")
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -61,7 +61,9 @@ def with_statistics(docs: DataFrame, text_col: str = "text", column: str = "stat
     of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier
     line; ``n_repeat_words``, words in three-word windows found twice or more in
     the text; ``n_distinct`` words.  Null counts as an empty text, all zeros.
+    A column named ``column`` is replaced.
     """
+    docs = docs.drop(column)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):

@@ -47,6 +47,14 @@ def test_near_duplicates(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_duplicates_link_each_row_by_its_own_text(spark):
+    one, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in "abc")
+    rows = [(5, one), (5, other), (9, one + " end"), (8, other + " end"), (None, third), (None, third), (3, "alone here")]
+    got = neardup.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, ((r.doc_id, r.component_id, r.kept) for r in got))) == sorted(map(repr, [
+        (5, 5, True), (5, 5, True), (9, 5, False), (8, 5, False), (None, None, True), (None, None, True), (3, 3, True)]))
+
+
 def test_scores_are_a_distribution_and_base_is_exact(docs, texts):
     got = {r.doc_id: r for r in backoff.score_texts(docs, F.col("doc_id") % 4 == 1, chunk_bytes=2000).collect()}
     tokens = {i: [*split((text or "").lower()), "\n"] for i, text, *_ in texts}

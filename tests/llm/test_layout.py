@@ -23,12 +23,29 @@ def test_targets_stop_at_twice_a_source():
 
 
 def test_mix_comes_near_its_targets(docs):
-    sized = mixture.with_size(docs.drop("size"))
+    sized = mixture.with_size(docs.withColumn("source_size", F.lit("clash")))
     rows = mixture.mix(sized, [5, 2, 1]).collect()
     assert len(rows) == docs.count() and max(r.times for r in rows) <= 2
     assert rows and sorted(map(repr, rows)) == sorted(map(repr, mixture.mix(sized, [5, 2, 1]).collect()))
 
 
+def test_mix_meets_targets_where_ids_are_missing_or_repeat(spark):
+    rows = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN id WHEN id % 3 = 1 THEN 7 END AS doc_id", "IF(id < 900, 'a', 'b') AS source",
+        "IF(id % 2 = 0, 100L, 3L) AS size")
+    got = mixture.mix(rows, [5, 2], 0.7).groupBy("source", "target").agg(F.sum(F.expr("times * size")).alias("taken"))
+    found = got.collect()
+    assert len(found) == 2 and all(abs(r.taken - r.target) <= 3 for r in found)
+
+
+def test_sources_keep_their_whole_order(spark):
+    values = ["https://b", "https://a", None, "", "https://ab", "é", "z"]
+    rows = spark.createDataFrame([(v,) for v in values * 3], "source string").repartition(4)
+    got = {r.source: r.place for r in kdshards.with_order(rows, "source", "place").collect()}
+    assert [v for v, _ in sorted(got.items(), key=lambda pair: pair[1])] == [
+        None, "", "https://a", "https://ab", "https://b", "z", "é"] and sorted(got.values()) == list(range(7))
+
+
 def test_shards_are_near_equal_even_for_copies(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'copy', repeat('x', int(id % 50))) AS text")
     rows = rows.withColumn("size", F.length("text") + 8)
