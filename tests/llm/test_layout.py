@@ -67,5 +67,6 @@ def test_one_row_of_each_group_of_copies_stays(spark, odd):
 def test_every_stage_takes_odd_documents(spark, docs, odd):
     for name, stage in corpus_pipeline.STAGES:
         for given in (docs, docs.where("false")):
-            columns = stage(spark, given, odd).columns
-            assert columns[: len(docs.columns)] == docs.columns, name
+            got = stage(spark, given, odd)
+            assert got.columns[: len(docs.columns)] == docs.columns, name
+            assert len(got.collect()) <= 2 * given.count(), name
