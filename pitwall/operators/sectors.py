@@ -27,27 +27,28 @@ GRID_M = 10.0
 LAP = ["session_id", "lap_no"]
 
 
-def lap_points(telemetry: DataFrame, name: str, codes: Sequence[str] = ()) -> DataFrame:
-    """Points of every lap, written once: session_id, lap_no, bucket, t (mean Time of its fixes), distance, ``codes``.
+def lap_points(telemetry: DataFrame, name: str, codes: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
+    """Points of every lap, written once: session_id, lap_no, bucket, t (mean Time of its fixes), distance, channels.
 
     Stored copies of a sample count once.  Buckets start at the lap's least Time,
-    with or without a fix.  A column in ``codes`` has the bucket's largest value,
-    also from samples without a fix.
+    with or without a fix.  A column in ``codes`` has the bucket's largest value and
+    one in ``means`` its mean, also from samples without a fix.
     """
+    channels = [*codes, *means]
     rows = with_lap_key(nan_as_null(
-        telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", *codes)))
+        telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", *channels)))
     starts = rows.groupBy(*LAP).agg(F.min("Time").alias("_t0"))
     fix = has_fix(F.col("Latitude"), F.col("Longitude"))
     useful = fix
-    for code in codes:
-        useful = useful | F.col(code).isNotNull()
+    for channel in channels:
+        useful = useful | F.col(channel).isNotNull()
     places = {"t": "Time", "Latitude": "Latitude", "Longitude": "Longitude"}
     fixes = rows.where(useful).withColumns({to: F.when(fix, F.col(c)) for to, c in places.items()}).join(starts, LAP)
     points = resample_from_starts(
-        fixes, ["session_id"], "lap_no", "seq", signals=[*places, *codes], dedupe=True, rules=dict.fromkeys(codes, "max"))
+        fixes, ["session_id"], "lap_no", "seq", signals=[*places, *channels], dedupe=True, rules=dict.fromkeys(codes, "max"))
     points = materialize(points.where("t is not null"), f"{name}/points")
     along = segment_steps(points, LAP, "bucket", running_name="distance")
-    return materialize(along.select(*LAP, "bucket", "t", "distance", *codes), f"{name}/distances")
+    return materialize(along.select(*LAP, "bucket", "t", "distance", *channels), f"{name}/distances")
 
 
 def passed_marks(points: DataFrame, every: float) -> DataFrame:
@@ -134,6 +135,13 @@ def tc_hotspots(telemetry: DataFrame, current: DataFrame, length: float = SECTOR
     )
 
 
+def requested_laps(telemetry: DataFrame, best: DataFrame, requests: DataFrame) -> DataFrame:
+    """The samples of the best laps of all sessions that some request names, each lap once."""
+    sessions = requests.select(F.explode(F.array("session_a", "session_b")).alias("session_id")).distinct()
+    laps = best.select("session_id", F.col("best_lap").alias("_best")).join(sessions, "session_id", "left_semi")
+    return telemetry.join(laps, "session_id").where(F.coalesce("Lap", F.lit(0)) == F.col("_best")).drop("_best")
+
+
 def lap_time_delta(telemetry: DataFrame, best: DataFrame, requests: DataFrame, every: float = GRID_M) -> DataFrame:
     """Time of B's best lap against A's along the lap: request_id, distance_m, time_a, time_b, delta.
 
@@ -141,10 +149,7 @@ def lap_time_delta(telemetry: DataFrame, best: DataFrame, requests: DataFrame, e
     first.  Only best laps of requested sessions are measured, each once.
     """
     asked = distinct_requests(requests).select("request_id", "session_a", "session_b")
-    sessions = asked.select(F.explode(F.array("session_a", "session_b")).alias("session_id")).distinct()
-    laps = best.select("session_id", F.col("best_lap").alias("_best")).join(sessions, "session_id", "left_semi")
-    rows = telemetry.join(laps, "session_id").where(F.coalesce("Lap", F.lit(0)) == F.col("_best")).drop("_best")
-    points = lap_points(rows, "lap_time_delta")
+    points = lap_points(requested_laps(telemetry, best, asked), "lap_time_delta")
     starts = points.groupBy("session_id").agg(F.min_by("t", "bucket").alias("t0"))
     times = materialize(
         passed_marks(points, every).join(starts, "session_id").select("session_id", "mark", (F.col("t") - F.col("t0")).alias("time"))

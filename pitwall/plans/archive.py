@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.channels import CANONICAL, SIGNALS, STOICHIOMETRIC_AFR, TC_CODE
 from pitwall.functions.geo import has_fix
-from pitwall.operators import coaching, compare, events, extras, laps, reports, sectors, segments, signals
+from pitwall.operators import braking, coaching, compare, events, extras, laps, reports, sectors, segments, signals
 from pitwall.plans import lapstore
 from pitwall.session import materialize
 from pitwall.sources import logger
@@ -351,6 +351,11 @@ def lap_time_delta(spark: SparkSession, tables: str) -> DataFrame:
     return sectors.lap_time_delta(telemetry(spark, tables), best(spark, tables), requests(spark, tables))
 
 
+def braking_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Per request, brake by brake: where lap B brakes later than lap A, how fast it arrives and how hard it brakes."""
+    return braking.braking_comparison(telemetry(spark, tables), best(spark, tables), requests(spark, tables))
+
+
 def _split(spark: SparkSession, tables: str) -> DataFrame:
     """Combined best laps split into lap 1 and 2, written once for the comparison jobs."""
     rows = compare.combined_laps(raw_samples(spark, tables), best(spark, tables), requests(spark, tables), drop_copies=True)
