@@ -30,6 +30,35 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndar
     return first, grams
 
 
+def _distinct(keys: np.ndarray, learn: np.ndarray, first: np.ndarray, shared: np.ndarray | None):
+    """Distinct n-grams of a chunk: keys, each token's place among them, learned counts, and which other chunks may hold.
+
+    ``shared`` tells for the next shorter gram that ends at each token whether another
+    chunk holds it.  A longer gram can only stand elsewhere if both shorter grams in it do.
+    """
+    distinct, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, weights=learn, minlength=len(distinct)).astype(np.int64)
+    if shared is None:
+        return distinct, place, counts, np.ones(len(distinct), dtype=bool)
+    before = np.concatenate([[True], shared[:-1]])
+    before[first[:-1]] = True
+    elsewhere = np.zeros(len(distinct), dtype=bool)
+    elsewhere[place[shared & before]] = True
+    return distinct, place, counts, elsewhere
+
+
+def _corpus_counts(grams: list[np.ndarray], learn: np.ndarray, first: np.ndarray, answered: pa.Table):
+    """For each length of gram: its distinct keys, each token's place among them, their corpus counts, and ``shared``."""
+    shared = None
+    for n, keys in enumerate(grams, 1):
+        distinct, place, counts, elsewhere = _distinct(keys, learn, first, shared)
+        counts[elsewhere] = tally.counts_for(answered, n)[0]
+        if n > 1:
+            elsewhere[elsewhere] = tally.shared_for(answered, n)
+            shared = elsewhere[place]
+        yield distinct, place, counts, shared
+
+
 def score_texts(
     docs: DataFrame,
     held_out: Column,
@@ -52,6 +81,10 @@ def score_texts(
     chunk of texts is read in one vectorised sweep, with only those states and
     arcs of the corpus-wide model that the chunk can reach.
 
+    Words and word pairs are counted over the corpus first.  Then, length by
+    length, so are longer n-grams, without those that hold a shorter one found in
+    no other chunk: all their occurrences are at hand.
+
     Returns one row per input row: ``id_col``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens`` (N), ``base_score``
     (empty context only) and ``score``.  Null and empty texts score their end
@@ -66,27 +99,36 @@ def score_texts(
     chunks = tally.chunk_count(texts, "text", chunk_bytes)
     texts = texts.withColumn("chunk", tally.chunk_of(chunks, "id", "text")).repartition("chunk")
 
-    def list_grams(key: tuple, table: pa.Table) -> pa.Table:
-        first, grams = _grams(table["text"], order)
-        learn = np.repeat(~table["held_out"].to_numpy(), np.diff(first))
-        kinds = {}
-        for n, keys in enumerate(grams, 1):
-            distinct, place = np.unique(keys, return_inverse=True)
-            kinds[n] = distinct, np.bincount(place, weights=learn, minlength=len(distinct))
-        return tally.ask(key[0].as_py(), chunks, kinds)
+    def learned(table: pa.Table, first: np.ndarray) -> np.ndarray:
+        return np.repeat(~table["held_out"].to_numpy(), np.diff(first))
+
+    def list_short(key: tuple, table: pa.Table) -> pa.Table:
+        first, grams = _grams(table["text"], min(order, 2))
+        found = [_distinct(keys, learned(table, first), first, None) for keys in grams]
+        return tally.ask(key[0].as_py(), chunks, {n: (keys, counts) for n, (keys, _, counts, _) in enumerate(found, 1)}, totals=1)
+
+    def list_longer(n: int):
+        def list_grams(key: tuple, table: pa.Table, answered: pa.Table) -> pa.Table:
+            first, grams = _grams(table["text"], n)
+            learn = learned(table, first)
+            *_, (*_, shared) = _corpus_counts(grams[:-1], learn, first, answered)
+            keys, _, counts, elsewhere = _distinct(grams[-1], learn, first, shared)
+            return tally.ask(key[0].as_py(), chunks, {n: (keys[elsewhere], counts[elsewhere])})
+
+        return list_grams
 
     def read(table: pa.Table, answered: pa.Table) -> pa.Table:
         first, grams = _grams(table["text"], order)
         starts, size = first[:-1], np.diff(first)
+        _, train_tokens, known_tokens = tally.counts_for(answered, 1)
         seen = np.zeros(0)
-        for n, keys in enumerate(grams, 1):
-            counts, total, distinct = tally.counts_for(answered, n)
-            here = counts[np.unique(keys, return_inverse=True)[1]].astype(float)
+        for n, (keys, place, counts, _) in enumerate(_corpus_counts(grams, learned(table, first), first, answered), 1):
+            here = counts[place].astype(float)
             if n == 1:
-                known, train_tokens = here > 0, total
-                p = (here + 0.5) / (total + 0.5 * (distinct + 1))
+                known = here > 0
+                p = (here + 0.5) / (train_tokens + 0.5 * (known_tokens + 1))
                 base = np.log10(p)
-                texts_seen = counts[np.searchsorted(np.unique(keys), END)]
+                texts_seen = counts[np.searchsorted(keys, END)]
             else:
                 state = np.concatenate([[0.0], seen[:-1]])
                 state[starts] = texts_seen
@@ -103,8 +145,10 @@ def score_texts(
             "score": pa.array(add(np.log10(p)), pa.float64()),
         })
 
-    asked = texts.groupBy("chunk").applyInArrow(list_grams, tally.ASKED)
-    answered = tally.answers(asked)
+    answered = tally.answers(texts.groupBy("chunk").applyInArrow(list_short, tally.ASKED), shared=True)
+    for n in range(3, order + 1):
+        asked = texts.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(list_longer(n), tally.ASKED)
+        answered = answered.union(tally.answers(asked, shared=True))
     schema = RESULT.format(id=id_type.simpleString())
     return (
         texts.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(read, schema)

@@ -63,7 +63,7 @@ def test_scores_are_a_distribution_and_base_is_exact(docs, texts):
     for i, own in tokens.items():
         assert math.isclose(got[i].base_score, sum(math.log10(count[t] + 0.5) - whole for t in own))
         assert got[i].n_known == sum(count[t] > 0 for t in own)
-    for order in (2, 3):
+    for order in (1, 2, 3, 4):
         scored = backoff.score_texts(docs, F.col("doc_id") % 4 == 1, order=order, prior=5.0, chunk_bytes=2000).collect()
         expected = automaton_scores(tokens, {i for i in tokens if i % 4 != 1}, order, 5.0)
         assert all(math.isclose(r.score, expected[r.doc_id]) for r in scored)
@@ -100,6 +100,13 @@ def test_corpus_counts_go_beyond_32_bits():
     assert tally.counts_for(tally.answer(asked, 2).slice(0, 1), 1, most=2)[0].tolist() == [2, 2]
 
 
+def test_lists_keep_their_length_as_texts_grow(spark):
+    texts = spark.createDataFrame([("x" * (2**20 - 64),)] * 8, "text string")
+    assert tally.chunk_count(texts, "text", 2**20) == 8
+    assert tally.chunk_count(texts, "text", 1) == 64  # chunks of 128 KB, so 2 KB of text a list
+    assert tally.chunk_count(texts.limit(0), "text", 1) == 1
+
+
 def test_statistics_and_learned_rules(spark, docs, texts):
     got = {r.doc_id: r.statistics for r in rules.with_statistics(docs).collect()}
     for i, text, *_ in texts:
