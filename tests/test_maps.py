@@ -8,6 +8,7 @@ from pitwall.channels import SIGNALS
 from pitwall.operators import compare
 from pitwall.operators.coaching import model_reports
 from pitwall.operators.extras import extra_channels
+from pitwall.session import materialize
 
 
 def processed(spark):
@@ -68,3 +69,13 @@ def test_a_far_jump_is_aligned_in_pieces(spark):
         got = compare.align_by_distance(table, channels=["Speed_kmh"], piece=piece).collect()
         assert sorted(r.distance_m for r in got) == [10.0 * j for j in range(3001)]
         assert max(abs(r.value_a - r.distance_m / 10) + abs(r.value_b - r.distance_m / 10) for r in got) < 1e-6
+
+
+def test_a_far_jump_is_never_sent_whole_to_every_task(spark):
+    """Two rows can own a million grid points, so the small table of rows must not be taken for a small grid."""
+    rows = [(1, lap, i, d, d / 10, True) for lap in (1, 2) for i, d in enumerate([0.0, 12_000_000.0 + lap])]
+    table = materialize(spark.createDataFrame(
+        rows, "request_id long, lap int, pos long, Distance double, Speed_kmh double, gps boolean"), "far_jump")
+    aligned = compare.align_by_distance(table, channels=["Speed_kmh"])
+    assert "Broadcast" not in aligned._jdf.queryExecution().executedPlan().toString()
+    assert aligned.count() == 1_200_001
