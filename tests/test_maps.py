@@ -79,3 +79,13 @@ def test_a_far_jump_is_never_sent_whole_to_every_task(spark):
     aligned = compare.align_by_distance(table, channels=["Speed_kmh"])
     assert "Broadcast" not in aligned._jdf.queryExecution().executedPlan().toString()
     assert aligned.count() == 1_200_001
+
+
+def test_top_speed_losses_are_the_largest_of_all_grid_points(spark):
+    """Lap B is slowest at 50 m; 40 m and 60 m lose the same, and the nearer one comes first."""
+    slow = {1: [100.0] * 11, 2: [100.0, 99.0, 98.0, 97.0, 80.0, 70.0, 80.0, 97.0, 98.0, 99.0, 100.0]}
+    rows = [(1, lap, i, i * 10.0, v, True) for lap, speeds in slow.items() for i, v in enumerate(speeds)]
+    table = spark.createDataFrame(rows, "request_id long, lap int, pos long, Distance double, Speed_kmh double, gps boolean")
+    for piece in (2, 1000):
+        got = compare.top_speed_losses(table, k=3, piece=piece).orderBy("rank").collect()
+        assert [(r["rank"], r.distance_m, r.loss) for r in got] == [(1, 50.0, 30.0), (2, 40.0, 20.0), (3, 60.0, 20.0)]
