@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import materialize
+from pitwall.session import deal, materialize
 
 BLOCK_BITS = 16
 
@@ -59,11 +59,13 @@ def _merge(agg: str, *parts: Column) -> Column:
     return F.when(any_value, total)
 
 
-def _has_gaps(df: DataFrame, keys: list[str], order: str, bits: int) -> bool:
-    """Whether some group's rows lie so far apart in ``order`` that its blocks are mostly empty."""
+def _rows_and_gaps(df: DataFrame, keys: list[str], order: str, bits: int) -> tuple[int, bool]:
+    """The number of rows, and whether some group's lie so far apart in ``order`` that its blocks are mostly empty."""
     blocks = df.groupBy(*keys, F.shiftright(order, bits).alias("_blk")).agg(F.count("*").alias("n"))
     thin = F.count("*") > 4 + 4 * F.sum("n") / 2.0**bits
-    return not blocks.groupBy(*keys).agg(thin.alias("thin")).where("thin").isEmpty()
+    groups = blocks.groupBy(*keys).agg(F.sum("n").alias("rows"), thin.alias("thin"))
+    rows, gaps = groups.agg(F.sum("rows"), F.max("thin")).first()
+    return rows or 0, bool(gaps)
 
 
 def row_blocks(df: DataFrame, keys: Sequence[str], order: str, bits: int = BLOCK_BITS, name: str = "_scan_blk") -> DataFrame:
@@ -106,7 +108,8 @@ def ordered_scan(
     ``keys`` and ``order``); they are dropped inside the scan's own block
     partitioning, so deduplication costs no extra shuffle.  ``gaps`` says that
     rows of a group may lie far apart in ``order``: then they are counted first,
-    and blocks are cut by rows if some group needs it.
+    and blocks are cut by rows if some group needs it.  Otherwise they are only
+    counted, so ``df`` should be a stored table or a plain selection from one.
 
     Within a block the local window knows every row's predecessor except for
     the block's first row, so running values are kept without that row; the
@@ -116,12 +119,14 @@ def ordered_scan(
     keys = list(keys)
     cols = list(df.columns)
     blk = "_scan_blk"
-    if gaps and _has_gaps(df, keys, order, block_bits):
+    n_rows, far_apart = _rows_and_gaps(df, keys, order, block_bits) if gaps else (df.count(), False)
+    if far_apart:
         d = row_blocks(df, keys, order, block_bits, blk)
     else:
         d = df.withColumn(blk, F.shiftright(F.col(order), block_bits))
+    d = deal(d, *keys, blk, n_rows=n_rows)
     if drop_copies:
-        d = d.repartition(*keys, blk).dropDuplicates([*keys, blk, order])
+        d = d.dropDuplicates([*keys, blk, order])
     ord_col = F.col(order).desc() if descending else F.col(order).asc()
     local = Window.partitionBy(*keys, blk).orderBy(ord_col)
 

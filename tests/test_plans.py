@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitwall import session
 from pitwall.operators import compare
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.plans import archive
@@ -95,3 +96,16 @@ def test_best_laps_are_combined_from_two_scans_of_the_samples(spark, sf0001, mon
     monkeypatch.setattr(compare, "materialize", lambda df, name: written.append(df) or keep(df, name))
     plans = plan(job(spark, sf0001)) + "".join(map(plan, written))
     assert len(re.findall(r"FileScan parquet.*telemetry\.parquet", plans)) <= 2
+
+
+def largest_task(df) -> int:
+    """Rows of the fullest partition of ``df``."""
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_scan_tasks_stay_small_however_well_rows_compress(spark, monkeypatch):
+    """Equal rows shrink to almost nothing when shuffled, yet must not be merged into one task."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    df = spark.range(20_000).selectExpr("id % 200 AS g", "id DIV 200 AS pos", "0D AS x")
+    for gaps in (False, True):
+        assert largest_task(ordered_scan(df, ["g"], "pos", previous=["x"], drop_copies=True, gaps=gaps)) < 3000
