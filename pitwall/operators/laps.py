@@ -243,4 +243,4 @@ def best_lap_samples(telemetry: DataFrame, best: DataFrame) -> DataFrame:
     """
     keys = best.select("session_id", F.col("best_lap").alias("lap_no"))
     rows = with_lap_key(telemetry).join(keys, ["session_id", "lap_no"], "left_semi").drop("lap_no")
-    return clean_samples(rows)
+    return clean_samples(rows, n_rows=telemetry.count())

@@ -19,7 +19,7 @@ from pitwall.channels import SIGNALS
 from pitwall.functions.geo import geodesic_between, has_fix, valid_latitude
 from pitwall.functions.units import kmh_to_ms, ms2_to_g, to_nanos
 from pitwall.operators.scan import Running, ordered_scan
-from pitwall.session import materialize
+from pitwall.session import deal, materialize
 
 BUCKET_NS = 100_000_000  # 100 ms
 
@@ -54,10 +54,11 @@ def resample(
     ``order``); they are dropped inside the bucket shuffle.
     """
     group = [*keys, lap]
-    # The lap start is an aggregate, reduced map-side; the join back is
-    # broadcast at runtime only when the lap table is small enough.
-    starts = df.groupBy(*group).agg(F.min("Time").alias("_t0"))
-    return resample_from_starts(df.join(starts, group), keys, lap, order, every_ns, signals, dedupe, rules)
+    # The lap start is an aggregate, reduced map-side.  It is written, so that Spark
+    # knows how small it is before it would shuffle the samples for the join back.
+    starts = materialize(df.groupBy(*group).agg(F.min("Time").alias("_t0")), "lap_starts")
+    n_rows = df.count() if dedupe else None
+    return resample_from_starts(df.join(starts, group), keys, lap, order, every_ns, signals, dedupe, rules, n_rows)
 
 
 def resample_from_starts(
@@ -69,8 +70,12 @@ def resample_from_starts(
     signals: Sequence[str] = SIGNALS,
     dedupe: bool = False,
     rules: dict[str, str] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """:func:`resample` for rows that already carry their lap's start time ``_t0``."""
+    """:func:`resample` for rows that already carry their lap's start time ``_t0``.
+
+    With ``dedupe``, ``n_rows`` may say how many rows there are at most, to save counting them.
+    """
     rules = DEFAULT_RULES if rules is None else rules
     group = [*keys, lap]
     rows = (
@@ -80,7 +85,8 @@ def resample_from_starts(
         .withColumn("bucket", F.expr(f"(_ns - _ns0) div {every_ns}"))
     )
     if dedupe:
-        rows = rows.repartition(*group, "bucket").dropDuplicates([*group, "bucket", order])
+        n_rows = rows.count() if n_rows is None else n_rows
+        rows = deal(rows, *group, "bucket", n_rows=n_rows).dropDuplicates([*group, "bucket", order])
     # "Last" and "first" order rows by (Time, order).  Both go into one decimal
     # (offset of Time within its bucket, then the row position), which holds any
     # position and keeps a hash aggregate; a struct key would force a sort-based one.
@@ -234,18 +240,17 @@ def processed_laps(
     accelerometer.
 
     The samples are read once for a small per-lap fact table and once more
-    joined to it.  With ``fill=False`` the resampled GPS rows (a tenth of the
-    samples or less) are written under the shared folder, since three steps read them.
+    joined to it; the table is written first, so that the samples need no shuffle
+    for the join.  The resampled GPS rows (a tenth of the samples or less) are
+    written under the shared folder too, since several steps read them.
     """
     keys = list(keys)
     group = [*keys, lap]
-    rows = df.join(lap_facts(df, keys, lap, order), group)
+    rows = df.join(materialize(lap_facts(df, keys, lap, order), "lap_facts"), group)
+    n_rows = df.count() if dedupe else None
 
-    r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe).withColumnRenamed("bucket", "pos")
-    if not fill:
-        # Unfilled output joins the resampled rows with their distances, so
-        # they are read three times; write them once.
-        r = materialize(r, "resampled_laps")
+    r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe, n_rows=n_rows)
+    r = materialize(r.withColumnRenamed("bucket", "pos"), "resampled_laps")
     if missing == "skip":
         a = _skip_missing_distance(r, keys, lap)
     elif fill:
@@ -262,7 +267,7 @@ def processed_laps(
 
     without = rows.where(~F.col("gps"))
     if dedupe:
-        without = without.dropDuplicates([*keys, order])
+        without = deal(without, *keys, order, n_rows=n_rows).dropDuplicates([*keys, order])
     b = without.withColumn("Distance", F.col("Time") - F.col("_first_time")).withColumn(
         "pos", F.col(order)
     ).withColumn("gps", F.lit(False))

@@ -12,9 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import session
-from pitwall.operators import compare
+from pitwall.operators import compare, signals
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.plans import archive
+from pitwall.sources.tables import clean_samples
 
 CORE_JOBS = [
     "best_laps", "session_status", "lap_times", "split_on_every_reset", "clock_mode",
@@ -109,3 +110,26 @@ def test_scan_tasks_stay_small_however_well_rows_compress(spark, monkeypatch):
     df = spark.range(20_000).selectExpr("id % 200 AS g", "id DIV 200 AS pos", "0D AS x")
     for gaps in (False, True):
         assert largest_task(ordered_scan(df, ["g"], "pos", previous=["x"], drop_copies=True, gaps=gaps)) < 3000
+
+
+def test_lap_starts_are_joined_without_shuffling_the_samples(spark, sf0001):
+    """The only shuffle of samples is the one that gathers a bucket."""
+    text = plan(archive.resample_laps(spark, sf0001))
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
+
+
+def test_copies_are_dropped_after_samples_are_dealt_out(spark, monkeypatch):
+    """A task that drops copies holds a bounded number of samples, not all that its part of a file has."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    df = spark.range(40_000).selectExpr("id DIV 10000 AS session_id", "id % 5000 AS seq", "1D AS Time")
+    clean = clean_samples(df)
+    text = plan(clean)
+    assert text.rindex("HashAggregate") < text.index("Exchange")  # plans are printed from the last step to the first
+    assert clean.count() == 20_000 and largest_task(clean) < 1000
+
+
+def test_buckets_are_dealt_out_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    df = spark.range(20_000).selectExpr("id % 4 AS s", "1 AS lap", "id DIV 4 AS seq", "(id DIV 4) / 10D AS Time", "1D AS RPM")
+    buckets = signals.resample(df, ["s"], signals=["RPM"], dedupe=True)
+    assert buckets.count() == 20_000 and buckets.rdd.getNumPartitions() >= 40
