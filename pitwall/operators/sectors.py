@@ -37,7 +37,7 @@ def lap_points(telemetry: DataFrame, name: str, codes: Sequence[str] = (), means
     channels = [*codes, *means]
     rows = with_lap_key(nan_as_null(
         telemetry.select("session_id", "seq", "Lap", "Time", "Latitude", "Longitude", *channels)))
-    starts = rows.groupBy(*LAP).agg(F.min("Time").alias("_t0"))
+    starts = materialize(rows.groupBy(*LAP).agg(F.min("Time").alias("_t0")), f"{name}/starts")
     fix = has_fix(F.col("Latitude"), F.col("Longitude"))
     useful = fix
     for channel in channels:
@@ -45,7 +45,8 @@ def lap_points(telemetry: DataFrame, name: str, codes: Sequence[str] = (), means
     places = {"t": "Time", "Latitude": "Latitude", "Longitude": "Longitude"}
     fixes = rows.where(useful).withColumns({to: F.when(fix, F.col(c)) for to, c in places.items()}).join(starts, LAP)
     points = resample_from_starts(
-        fixes, ["session_id"], "lap_no", "seq", signals=[*places, *channels], dedupe=True, rules=dict.fromkeys(codes, "max"))
+        fixes, ["session_id"], "lap_no", "seq", signals=[*places, *channels], dedupe=True, rules=dict.fromkeys(codes, "max"),
+        n_rows=telemetry.count())
     points = materialize(points.where("t is not null"), f"{name}/points")
     along = segment_steps(points, LAP, "bucket", running_name="distance")
     return materialize(along.select(*LAP, "bucket", "t", "distance", *channels), f"{name}/distances")
@@ -123,7 +124,7 @@ def tc_hotspots(telemetry: DataFrame, current: DataFrame, length: float = SECTOR
     and sector first, so a busy track sends little to its own task.
     """
     points = lap_points(telemetry, "tc_hotspots", ["TC_Intervention"])
-    racing = with_interior(lap_extremes(telemetry)).where("interior").select(*LAP)
+    racing = materialize(with_interior(lap_extremes(telemetry)).where("interior").select(*LAP), "tc_hotspots/laps")
     acts = lambda code: F.count(F.when(F.col("TC_Intervention") == code, 1))
     per_lap = points.join(racing, LAP).groupBy(*LAP, (F.floor(F.col("distance") / length) + 1).cast("int").alias("sector")).agg(
         F.count("*").alias("n_points"), acts(TC_CODE).alias("tc_points"), acts(ANTI_JERK_CODE).alias("antijerk_points"))
