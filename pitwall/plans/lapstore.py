@@ -80,8 +80,8 @@ def read(spark: SparkSession, root: str, fill: bool = True) -> DataFrame:
 
     ``fill=False`` keeps the gaps of GPS laps, which show what channels had values.
     """
-    current = store.latest_per_key(spark, f"{root}/sessions", ["session_id"]).select(
-        "session_id", "laps_run", "has_lambda", "refresh")
+    current = materialize(store.latest_per_key(spark, f"{root}/sessions", ["session_id"]).select(
+        "session_id", "laps_run", "has_lambda", "refresh"), "processed_laps_sessions")
     rows = spark.read.parquet(f"{root}/laps").join(current, ["session_id", "laps_run"]).select(
         "session_id", "lap_no", "pos", "Time", "Distance", *SIGNALS, "gps", "has_lambda", "refresh")
     return filled(rows) if fill else rows
