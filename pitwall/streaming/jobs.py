@@ -63,8 +63,7 @@ def start_ingest(stream: DataFrame, root: str, trigger: dict | None = None) -> S
     """Append each batch of telemetry, copies within it dropped and NaN as null."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = nan_as_null(batch.dropDuplicates(["session_id", "seq"]))
-        store.append_run(clean, f"{root}/samples", _run(batch_id))
+        store.append_run(clean_samples(batch), f"{root}/samples", _run(batch_id))
 
     return _start(stream, root, handle, trigger, f"ingest_{abs(hash(root))}")
 
