@@ -190,7 +190,7 @@ def start_summaries(stream: DataFrame, telemetry: DataFrame, root: str, trigger:
     new = stream.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = compare.best_lap_pairs(samples, best, batch)
+        pairs = materialize(compare.best_lap_pairs(samples, best, batch), "summary_pairs")
         split = materialize(compare.split_pairs(pairs), "summary_rows")
         processed = materialize(compare.process_comparisons(split), "summary_processed")
         text = compare.summary_text(compare.compare_pairs(processed), batch)
