@@ -130,6 +130,6 @@ def test_copies_are_dropped_after_samples_are_dealt_out(spark, monkeypatch):
 
 def test_buckets_are_dealt_out_by_rows(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
-    df = spark.range(20_000).selectExpr("id % 4 AS s", "1 AS lap", "id DIV 4 AS seq", "(id DIV 4) / 10D AS Time", "1D AS RPM")
+    df = spark.range(20_000).selectExpr("id % 4 AS s", "id % 2 AS lap", "id DIV 4 AS seq", "(id DIV 4) / 10D AS Time", "1D AS RPM")
     buckets = signals.resample(df, ["s"], signals=["RPM"], dedupe=True)
     assert buckets.count() == 20_000 and buckets.rdd.getNumPartitions() >= 40
