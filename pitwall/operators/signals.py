@@ -22,6 +22,7 @@ from pitwall.operators.scan import Running, ordered_scan
 from pitwall.session import deal, materialize
 
 BUCKET_NS = 100_000_000  # 100 ms
+BLOCK_BITS = 14  # a lap is followed in blocks of 2 ** 14 buckets, 27 minutes
 
 # Resampling rules: named channels take these aggregates, every other signal
 # the mean of its non-null values.
@@ -71,10 +72,14 @@ def resample_from_starts(
     dedupe: bool = False,
     rules: dict[str, str] | None = None,
     n_rows: int | None = None,
+    block_bits: int | None = None,
 ) -> DataFrame:
     """:func:`resample` for rows that already carry their lap's start time ``_t0``.
 
-    With ``dedupe``, ``n_rows`` may say how many rows there are at most, to save counting them.
+    With ``block_bits``, the result has a column ``block`` too, numbering stretches of
+    ``2 ** block_bits`` buckets, and is dealt out by it: no stretch is in two tasks.
+    With ``dedupe`` or ``block_bits``, ``n_rows`` may say how many rows there are at
+    most, to save counting them.
     """
     rules = DEFAULT_RULES if rules is None else rules
     group = [*keys, lap]
@@ -84,9 +89,15 @@ def resample_from_starts(
         .withColumn("_ns0", _ns(F.col("_t0")))
         .withColumn("bucket", F.expr(f"(_ns - _ns0) div {every_ns}"))
     )
-    if dedupe:
+    bucket = [*group, "bucket"]
+    if block_bits is not None:
+        rows = rows.withColumn("block", F.shiftright("bucket", block_bits))
+        bucket = [*group, "block", "bucket"]
+    if dedupe or block_bits is not None:
         n_rows = rows.count() if n_rows is None else n_rows
-        rows = deal(rows, *group, "bucket", n_rows=n_rows).dropDuplicates([*group, "bucket", order])
+        rows = deal(rows, *(bucket if block_bits is None else bucket[:-1]), n_rows=n_rows)
+    if dedupe:
+        rows = rows.dropDuplicates([*bucket, order])
     # "Last" and "first" order rows by (Time, order).  Both go into one decimal
     # (offset of Time within its bucket, then the row position), which holds any
     # position and keeps a hash aggregate; a struct key would force a sort-based one.
@@ -104,9 +115,9 @@ def resample_from_starts(
         "first": lambda c: F.min_by(c, when_present[c]),
     }
     aggs = [make[rules.get(c, "mean")](c).alias(c) for c in signals]
-    out = rows.groupBy(*group, "bucket").agg(F.first("_ns0").alias("_ns0"), *aggs)
+    out = rows.groupBy(*bucket).agg(F.first("_ns0").alias("_ns0"), *aggs)
     time = ((F.col("_ns0") + F.col("bucket") * every_ns) / 1e9).alias("Time")
-    return out.select(*group, "bucket", time, *signals)
+    return out.select(*bucket, time, *signals)
 
 
 def zero_fill(df: DataFrame, columns: Sequence[str] = SIGNALS) -> DataFrame:
@@ -114,12 +125,12 @@ def zero_fill(df: DataFrame, columns: Sequence[str] = SIGNALS) -> DataFrame:
     return df.fillna(0, subset=[c for c in columns if c in df.columns])
 
 
-def with_distance(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def with_distance(df: DataFrame, keys: Sequence[str], order: str, blocks: str | None = None) -> DataFrame:
     """Add ``Distance``: running sum of geodesic steps from the previous row, restarting per group.
 
     A step is 0 for the first row, after a row whose Latitude is 0, and when
     either latitude is beyond +-90.  Any other step, even one into a
-    zero-filled 0/0 position, is measured.
+    zero-filled 0/0 position, is measured.  ``blocks`` is that of :func:`ordered_scan`.
     """
     plat, lat = F.col("prev_Latitude"), F.col("Latitude")
     step = (
@@ -128,7 +139,8 @@ def with_distance(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         .otherwise(F.coalesce(geodesic_between("prev_Latitude", "prev_Longitude", "Latitude", "Longitude"), F.lit(0.0)))
     )
     s = ordered_scan(
-        df, list(keys), order, previous=["Latitude", "Longitude"], running=[Running("Distance", "sum", step)]
+        df, list(keys), order, previous=["Latitude", "Longitude"], running=[Running("Distance", "sum", step)],
+        blocks=blocks,
     )
     return s.drop("prev_Latitude", "prev_Longitude")
 
@@ -215,6 +227,16 @@ def _skip_missing_distance(r: DataFrame, keys: list[str], lap: str) -> DataFrame
     return rows.withColumn("Distance", F.coalesce(F.col("_carried"), F.lit(0.0))).drop("_d", "_carried")
 
 
+def _zero_filled_distance(r: DataFrame, group: list[str], fill: bool) -> DataFrame:
+    """Distance along resampled rows, a missing position counting as 0/0; ``fill`` tells whether signals are zero-filled."""
+    position = ["Latitude", "Longitude"]
+    missing = {f"_no_{c}": F.col(c).isNull() | F.isnan(c) for c in position}
+    a = with_distance(zero_fill(r.withColumns(missing), position), group, "pos", blocks="block")
+    if fill:
+        return zero_fill(a)
+    return a.withColumns({c: F.when(~F.col(f"_no_{c}"), F.col(c)) for c in position})
+
+
 def processed_laps(
     df: DataFrame,
     keys: Sequence[str] = ("session_id",),
@@ -241,23 +263,22 @@ def processed_laps(
 
     The samples are read once for a small per-lap fact table and once more
     joined to it; the table is written first, so that the samples need no shuffle
-    for the join.  The resampled GPS rows (a tenth of the samples or less) are
-    written under the shared folder too, since several steps read them.
+    for the join.  Samples with GPS are shuffled once: buckets are dealt out by
+    stretches of their lap, in which Distance runs on without another shuffle.  The
+    resampled rows are written under the shared folder, since several steps read them.
     """
     keys = list(keys)
     group = [*keys, lap]
     rows = df.join(materialize(lap_facts(df, keys, lap, order), "lap_facts"), group)
-    n_rows = df.count() if dedupe else None
+    n_rows = df.count()
 
-    r = resample_from_starts(rows.where("gps"), keys, lap, order, dedupe=dedupe, n_rows=n_rows)
-    r = materialize(r.withColumnRenamed("bucket", "pos"), "resampled_laps")
+    r = resample_from_starts(
+        rows.where("gps"), keys, lap, order, dedupe=dedupe, n_rows=n_rows, block_bits=BLOCK_BITS
+    ).withColumnRenamed("bucket", "pos")
     if missing == "skip":
-        a = _skip_missing_distance(r, keys, lap)
-    elif fill:
-        a = with_distance(zero_fill(r), group, "pos")
+        a = _skip_missing_distance(materialize(r.drop("block"), "resampled_laps"), keys, lap)
     else:
-        dist = with_distance(zero_fill(r.select(*group, "pos", "Latitude", "Longitude")), group, "pos")
-        a = r.join(dist.select(*group, "pos", "Distance"), [*group, "pos"])
+        a = _zero_filled_distance(r, group, fill)
     if derive_g:
         base = zero_fill(a) if (fill and missing != "skip") else a
         a = with_derived_g(base, group, "pos", name="GYXAC_derived").withColumn("GYXAC", F.col("GYXAC_derived")).drop(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -12,10 +13,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import session
-from pitwall.operators import compare, signals
+from pitwall.operators import compare, scan, signals
 from pitwall.operators.scan import Running, ordered_scan
 from pitwall.plans import archive
-from pitwall.sources.tables import clean_samples
+from pitwall.sources.tables import clean_samples, nan_as_null, with_lap_key
 
 CORE_JOBS = [
     "best_laps", "session_status", "lap_times", "split_on_every_reset", "clock_mode",
@@ -133,3 +134,29 @@ def test_buckets_are_dealt_out_by_rows(spark, monkeypatch):
     df = spark.range(20_000).selectExpr("id % 4 AS s", "id % 2 AS lap", "id DIV 4 AS seq", "(id DIV 4) / 10D AS Time", "1D AS RPM")
     buckets = signals.resample(df, ["s"], signals=["RPM"], dedupe=True)
     assert buckets.count() == 20_000 and buckets.rdd.getNumPartitions() >= 40
+
+
+def test_laps_are_processed_with_one_shuffle_of_their_samples(spark, sf0001, monkeypatch):
+    """Distance runs on where buckets were gathered; only samples without GPS are left to be shuffled after that."""
+    written = {}
+    keep = scan.materialize
+    monkeypatch.setattr(scan, "materialize", lambda df, name: written.setdefault(name, df) and keep(df, name))
+    samples = with_lap_key(nan_as_null(archive.telemetry(spark, sf0001)))
+    laps = signals.processed_laps(samples, lap="lap_no", fill=False, dedupe=True)
+    for rows in (laps, written["scanned_blocks"]):
+        assert len(re.findall(r"Exchange hashpartitioning", plan(rows))) == 1
+
+
+@pytest.mark.parametrize("fill", [True, False])
+def test_distance_runs_on_from_block_to_block(spark, odd, monkeypatch, fill):
+    samples = with_lap_key(nan_as_null(archive.telemetry(spark, odd)))
+
+    def laps():
+        rows = signals.processed_laps(samples, lap="lap_no", fill=fill, dedupe=True)
+        return {tuple(r[:3]): r[3] for r in rows.select("session_id", "lap_no", "pos", "Distance").collect()}
+
+    whole = laps()
+    monkeypatch.setattr(signals, "BLOCK_BITS", 2)
+    blocks = laps()
+    assert blocks.keys() == whole.keys() != set()
+    assert all(d == whole[k] or math.isclose(d, whole[k], rel_tol=1e-9) for k, d in blocks.items())
